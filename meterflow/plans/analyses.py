@@ -190,11 +190,17 @@ def _average_columns() -> list[Column]:
     return [F.avg(c).alias(name) for c, name in _AVERAGES.items()]
 
 
-def windowed_trip_averages(trips: DataFrame, period: Period = HALF_YEAR, days: int = 15, offset_days: int = 0) -> DataFrame:
+def window_averages(trips: DataFrame, period: Period = HALF_YEAR, days: int = 15, offset_days: int = 0) -> DataFrame:
     """Mean distance and total of trips between two known, different zones,
-    per epoch-aligned window of ``days`` (shifted by ``offset_days``), by start."""
+    per epoch-aligned window of ``days`` (shifted by ``offset_days``); unordered,
+    so it also runs as a streaming aggregate."""
     moving = columns_differ(period_trips(trips, period), PICKUP_ZONE, DROPOFF_ZONE)
-    return window_aggregate(moving, PICKUP_TS, days, _average_columns(), offset_days=offset_days).orderBy("start")
+    return window_aggregate(moving, PICKUP_TS, days, _average_columns(), offset_days=offset_days)
+
+
+def windowed_trip_averages(trips: DataFrame, period: Period = HALF_YEAR, days: int = 15, offset_days: int = 0) -> DataFrame:
+    """:func:`window_averages` ordered by window start."""
+    return window_averages(trips, period, days, offset_days).orderBy("start")
 
 
 def borough_windowed_trip_averages(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR, days: int = 15) -> DataFrame:
@@ -283,13 +289,17 @@ def _hour_output(df: DataFrame, measure_alias: str, with_rank: bool = True) -> D
     return df.select(*cols)
 
 
+def peak_hours_from_groups(groups: DataFrame, k: int = 3, alias: str = "max_passengers") -> DataFrame:
+    """Top ``k`` hours per weekday from (hour, weekday) groups; ties by hour."""
+    ranked = top_k_exact(groups, ["week_day"], [F.col(alias).desc_nulls_last(), F.col("_hour").asc()], k)
+    return _hour_output(ranked, alias)
+
+
 def weekday_peak_hours(trips: DataFrame, period: Period = HALF_YEAR, k: int = 3, measure: str = "max") -> DataFrame:
     """Per weekday, the ``k`` clock hours whose busiest single trip (``max``) or
     whose total (``sum``) carried the most passengers; ties broken by hour."""
     alias = "max_passengers" if measure == "max" else "total_passengers"
-    groups = weekday_hour_groups(trips, period, measure, alias)
-    ranked = top_k_exact(groups, ["week_day"], [F.col(alias).desc_nulls_last(), F.col("_hour").asc()], k)
-    return _hour_output(ranked, alias)
+    return peak_hours_from_groups(weekday_hour_groups(trips, period, measure, alias), k, alias)
 
 
 def weekday_hours_numbered(trips: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
@@ -330,10 +340,14 @@ def _ratio_desc() -> list[Column]:
 _TIP_DAY_COLUMNS = ["day_of_month", "month", "average_tip_percentage", "rank"]
 
 
+def top_days_from_ratios(days: DataFrame, k: int = 5) -> DataFrame:
+    """Per month, days ranked 1..k by tip-to-fare ratio; ties at the cut kept."""
+    return top_k_with_ties(days, ["month"], _ratio_desc(), k).select(*_TIP_DAY_COLUMNS)
+
+
 def monthly_top_tip_days(trips: DataFrame, period: Period = HALF_YEAR, k: int = 5) -> DataFrame:
     """Per month, the ``k`` best days by tip-to-fare ratio; ties at the cut kept."""
-    ranked = top_k_with_ties(tip_ratio_days(period_trips(trips, period)), ["month"], _ratio_desc(), k)
-    return ranked.select(*_TIP_DAY_COLUMNS)
+    return top_days_from_ratios(tip_ratio_days(period_trips(trips, period)), k)
 
 
 def monthly_top_tip_days_exact(trips: DataFrame, period: Period = HALF_YEAR, k: int = 5) -> DataFrame:
