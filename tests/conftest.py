@@ -58,7 +58,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, float(f"{v:.9g}"))
+        return (2, float(v))
     if isinstance(v, bool):
         return (3, int(v))
     if isinstance(v, int):
@@ -68,22 +68,51 @@ def _norm(v):
     return (5, str(v))
 
 
+def _sort_key(row):
+    return tuple((k, round(x, 6)) if isinstance(x, float) else (k, x) for k, x in row)
+
+
 def normalize(rows, ordered: bool = False):
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return out if ordered else sorted(out)
+    return out if ordered else sorted(out, key=_sort_key)
+
+
+def rows_equal(a, b) -> bool:
+    """Rows equal value by value; floats to a relative 1e-9."""
+    if len(a) != len(b):
+        return False
+    for (ka, va), (kb, vb) in zip(a, b):
+        if ka != kb:
+            return False
+        if isinstance(va, float) and isinstance(vb, float):
+            if not math.isclose(va, vb, rel_tol=1e-9, abs_tol=1e-12):
+                return False
+        elif va != vb:
+            return False
+    return True
 
 
 def assert_same(spark_df, duck, sql: str, ordered: bool = False, order_key: int | None = None):
     """Compares a Spark result with the DuckDB result of ``sql``: columns,
-    row count and values (floats to nine significant digits)."""
+    row count and values (floats to a relative 1e-9). With ``order_key`` the
+    Spark rows must also be sorted on that column."""
     rel = duck.execute(sql)
     expected_cols = [d[0] for d in rel.description]
     expected = rel.fetchall()
     got = [tuple(r) for r in spark_df.collect()]
     assert spark_df.columns == expected_cols
     assert len(got) == len(expected)
-    if ordered and order_key is not None:
+    if order_key is not None:
         keys_got = [_norm(r[order_key]) for r in got]
         assert keys_got == sorted(keys_got)
-        ordered = False
-    assert normalize(got, ordered) == normalize(expected, ordered)
+    a, b = normalize(got, ordered), normalize(expected, ordered)
+    bad = [(x, y) for x, y in zip(a, b) if not rows_equal(x, y)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
+
+
+def assert_same_rows(got_rows, expected_rows):
+    """Two row lists hold the same rows in any order; floats to a relative 1e-9."""
+    a, b = normalize([tuple(r) for r in got_rows]), normalize([tuple(r) for r in expected_rows])
+    assert len(a) == len(b)
+    bad = [(x, y) for x, y in zip(a, b) if not rows_equal(x, y)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
