@@ -99,6 +99,19 @@ def group_max_rows(
     return df.join(side, cond, "left_semi")
 
 
+def sort_spread(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sorts the whole table by ``order``; rows with equal keys come in any order.
+
+    A global sort range-partitions on its keys, and a single key value (one
+    hot timestamp, or many copies of one row) cannot be split by ranges. A row
+    position (fixed for a given input split, so a retried task sees the same
+    value) is added as the last key, so that equal keys spread over as many
+    ranges as their rows need.
+    """
+    spread = "_sort_spread"
+    return df.withColumn(spread, F.monotonically_increasing_id()).orderBy(*order, F.col(spread)).drop(spread)
+
+
 def first_row(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The single first row in ``order`` (none for an empty input).
 

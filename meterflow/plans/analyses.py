@@ -52,6 +52,7 @@ from meterflow.operators.ranking import (
     rank_within,
     row_number_within,
     top_k_exact,
+    sort_spread,
     top_k_with_ties,
 )
 from meterflow.schema import (
@@ -136,7 +137,7 @@ def monthly_top_toll_trips(trips: DataFrame, period: Period = HALF_YEAR) -> Data
     toll, ordered by pickup time."""
     tolled = above(period_trips(trips, period), TOLLS, 0).withColumn("_month", month_number(PICKUP_TS))
     winners = group_max_rows(tolled, ["_month"], TOLLS, known_groups=MONTHS_PER_YEAR)
-    return winners.drop("_month").orderBy(PICKUP_TS)
+    return sort_spread(winners.drop("_month"), [PICKUP_TS])
 
 
 def year_month_top_toll_trips(trips: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def year_month_top_toll_trips(trips: DataFrame) -> DataFrame:
         {"_year": year_number(PICKUP_TS), "_month": month_number(PICKUP_TS)}
     )
     winners = group_max_rows(tolled, ["_year", "_month"], TOLLS)
-    return winners.drop("_year", "_month").orderBy(PICKUP_TS)
+    return sort_spread(winners.drop("_year", "_month"), [PICKUP_TS])
 
 
 def monthly_top_toll_trips_with_zones(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
@@ -157,7 +158,7 @@ def monthly_top_toll_trips_with_zones(trips: DataFrame, zones: DataFrame, period
     pu = names.select(F.col("_id").alias("_pu_id"), F.col("_name").alias("pickup_zone"))
     do = names.select(F.col("_id").alias("_do_id"), F.col("_name").alias("dropoff_zone"))
     out = winners.join(pu, winners[PICKUP_ZONE] == pu["_pu_id"], "left").join(do, winners[DROPOFF_ZONE] == do["_do_id"], "left")
-    return out.select(*winners.columns, "pickup_zone", "dropoff_zone").orderBy(PICKUP_TS)
+    return sort_spread(out.select(*winners.columns, "pickup_zone", "dropoff_zone"), [PICKUP_TS])
 
 
 def zone_top_tip_trips(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
@@ -211,6 +212,11 @@ def borough_windowed_trip_averages(trips: DataFrame, zones: DataFrame, period: P
     return window_aggregate(joined, PICKUP_TS, days, aggs, keys=[ZONE_BOROUGH])
 
 
+def trips_by_pickup_time(trips: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
+    """Every period trip, ordered by pickup time (equal times in any order)."""
+    return sort_spread(period_trips(trips, period), [PICKUP_TS])
+
+
 def trip_counts_per_window(trips: DataFrame, period: Period = HALF_YEAR, days: int = 15) -> DataFrame:
     """Period trips per epoch-aligned window; empty windows give no row."""
     return window_aggregate(period_trips(trips, period), PICKUP_TS, days, [F.count(F.lit(1)).alias("trips")])

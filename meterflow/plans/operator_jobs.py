@@ -377,4 +377,4 @@ SORT_ASCENDING_SQL = PERIOD_CTE + "\nSELECT * FROM p ORDER BY tpep_pickup_dateti
 
 def sort_ascending(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every half-year trip, ordered by pickup time."""
-    return A.period_trips(tables.trips(spark, base_dir)).orderBy(PICKUP_TS)
+    return A.trips_by_pickup_time(tables.trips(spark, base_dir))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.operators.ranking import sort_spread
 from meterflow.plans import analyses as A
 from meterflow.schema import HALF_YEAR_MONTHS, PICKUP_TS
 from meterflow.sources.sinks import read_result, write_result
@@ -51,4 +52,4 @@ def run_report(
     write_result(compute_report(spark, name, trips_template, zones_csv, months), path, mode=mode)
     saved = read_result(spark, path)
     order = REPORTS[name][1]
-    return saved.orderBy(order) if order else saved
+    return sort_spread(saved, [order]) if order else saved
