@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from meterflow.plans import ingest_jobs, operator_jobs, report_jobs, streaming_jobs
+from meterflow.plans import ingest_jobs, operator_jobs, quality_jobs, report_jobs, streaming_jobs
 from tests.conftest import assert_same, data_dir
 
 # Jobs whose rows come back ordered, with the position of the ordering column.
@@ -28,7 +28,7 @@ SQL_NAMES = {"first_daily_average": "LIMIT_FIRST_SQL"}
 
 
 def _cases():
-    for module in (report_jobs, operator_jobs, ingest_jobs, streaming_jobs):
+    for module in (report_jobs, operator_jobs, ingest_jobs, streaming_jobs, quality_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
@@ -44,7 +44,7 @@ def test_job_matches_sql(spark, duck, job, sql, order_key):
 
 def test_every_job_has_sql_or_is_known():
     without = set()
-    for module in (report_jobs, operator_jobs, ingest_jobs, streaming_jobs):
+    for module in (report_jobs, operator_jobs, ingest_jobs, streaming_jobs, quality_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 if not hasattr(module, SQL_NAMES.get(name, f"{name.upper()}_SQL")):
