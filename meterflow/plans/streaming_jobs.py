@@ -13,11 +13,11 @@ from meterflow.plans import tables
 from meterflow.plans.report_jobs import MONTHLY_TOP_TIP_DAYS_SQL, WEEKDAY_PEAK_HOURS_SQL, WINDOWED_TRIP_AVERAGES_SQL
 from meterflow.session import fresh_subdir
 from meterflow.streaming import live_reports as L
-from meterflow.streaming.sources import start_trip_ingest, trip_stream
+from meterflow.streaming.sources import start_trip_ingest, table_stream
 
 
 def _trip_file_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trip_stream(spark, base_dir.rstrip("/"), file_glob=f"{tables.TRIPS}.parquet")
+    return table_stream(spark, tables.table_path(base_dir, tables.TRIPS))
 
 
 STREAMING_TRIP_INGEST_SQL = "SELECT * FROM yellow_trips"
@@ -34,7 +34,7 @@ def _live(spark: SparkSession, base_dir: str, name: str, build, finish) -> DataF
     target, checkpoint = fresh_subdir(spark, name), fresh_subdir(spark, f"{name}_checkpoint")
     aggregate = build(_trip_file_stream(spark, base_dir))
     L.start_live_report(aggregate, finish, target, checkpoint).awaitTermination()
-    return L.read_latest(spark, target)
+    return L.read_latest(spark, target, L.empty_result(spark, aggregate, finish))
 
 
 STREAMING_WINDOWED_TRIP_AVERAGES_SQL = WINDOWED_TRIP_AVERAGES_SQL

@@ -7,7 +7,7 @@ from meterflow.streaming.live_reports import (
     read_latest,
     start_live_report,
 )
-from meterflow.streaming.sources import start_trip_ingest, trip_stream
+from meterflow.streaming.sources import start_trip_ingest, table_stream, trip_stream
 
 __all__ = [
     "live_tip_ratio_days",
@@ -16,5 +16,6 @@ __all__ = [
     "read_latest",
     "start_live_report",
     "start_trip_ingest",
+    "table_stream",
     "trip_stream",
 ]

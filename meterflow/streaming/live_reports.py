@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,12 +64,26 @@ def start_live_report(
     return writer.start()
 
 
-def read_latest(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The newest stored snapshot of a live report."""
-    snapshots = spark.read.parquet(target_dir)
+def read_latest(spark: SparkSession, target_dir: str, empty: DataFrame | None = None) -> DataFrame:
+    """The newest stored snapshot of a live report.
+
+    Before the first batch has stored anything, ``empty`` (a result with the
+    report's columns and no rows) is returned when given.
+    """
+    try:
+        snapshots = spark.read.parquet(target_dir)
+    except AnalysisException:
+        if empty is None:
+            raise
+        return empty
     latest = snapshots.select(F.max(SNAPSHOT_COLUMN)).scalar()
     return snapshots.where(F.col(SNAPSHOT_COLUMN) == latest).drop(SNAPSHOT_COLUMN)
 
 
 def identity(df: DataFrame) -> DataFrame:
     return df
+
+
+def empty_result(spark: SparkSession, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The report over no trips: ``finish`` applied to an empty aggregate."""
+    return finish(spark.createDataFrame([], aggregate.schema))

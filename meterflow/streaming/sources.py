@@ -30,6 +30,26 @@ def trip_stream(
     return reader.load(source_dir)
 
 
+def table_stream(
+    spark: SparkSession,
+    table_path: str,
+    schema: T.StructType = TRIP_SCHEMA,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A Parquet table read as a stream, whether it is one file or a folder.
+
+    A stream source watches a folder. A table stored as a folder is watched
+    as is; a table stored as a single file is watched through its parent
+    folder with a filter on its own name, so neighbouring tables stay out.
+    """
+    path = table_path.rstrip("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
+        parent, name = path.rsplit("/", 1)
+        return trip_stream(spark, parent, schema, file_glob=name, max_files_per_trigger=max_files_per_trigger)
+    return trip_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+
+
 def start_trip_ingest(stream: DataFrame, target_dir: str, checkpoint_dir: str, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Appends arriving trip rows to a Parquet table, exactly once.
 

@@ -82,3 +82,25 @@ def test_live_report_resumes_and_counts_late_rows(spark, arrivals, build, finish
     expected = batch(trips)
     assert got.columns == expected.columns
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_streaming_jobs_read_a_table_stored_as_a_folder(spark):
+    from meterflow.plans import streaming_jobs
+
+    base = tempfile.mkdtemp(prefix="meterflow-folder-table-")
+    trips = spark.read.parquet(f"{data_dir('sf0.001')}/yellow_trips.parquet")
+    trips.repartition(3).write.parquet(f"{base}/yellow_trips.parquet")
+    assert streaming_jobs.streaming_trip_ingest(spark, base).count() == trips.count()
+    assert_same_rows(streaming_jobs.streaming_windowed_trip_averages(spark, base).collect(), A.windowed_trip_averages(trips).collect())
+
+
+def test_live_report_over_no_files_is_empty_with_its_columns(spark):
+    from meterflow.streaming.live_reports import empty_result
+
+    root = tempfile.mkdtemp(prefix="meterflow-empty-")
+    os.makedirs(f"{root}/in")
+    aggregate = live_tip_ratio_days(trip_stream(spark, f"{root}/in"))
+    start_live_report(aggregate, A.top_days_from_ratios, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    got = read_latest(spark, f"{root}/out", empty_result(spark, aggregate, A.top_days_from_ratios))
+    assert got.collect() == []
+    assert got.columns == ["day_of_month", "month", "average_tip_percentage", "rank"]
