@@ -150,15 +150,37 @@ def year_month_top_toll_trips(trips: DataFrame) -> DataFrame:
     return sort_spread(winners.drop("_year", "_month"), [PICKUP_TS])
 
 
+def attach_zone_names(df: DataFrame, zones: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Adds the lookup's zone name for each id column (``{id column: name
+    column}``); an id without a lookup row, or NULL, gets a NULL name and the
+    row is kept. The lookup is broadcast once its size is proven small."""
+    names = broadcast_if_small(
+        zones.select(as_long_id(ZONE_ID).alias("_id"), F.col(ZONE_NAME).alias("_name")).where(F.col("_id").isNotNull())
+    )
+    out = df
+    for id_column, name_column in columns.items():
+        side = names.select(F.col("_id").alias(f"_id_{name_column}"), F.col("_name").alias(name_column))
+        out = out.join(side, out[id_column] == side[f"_id_{name_column}"], "left").drop(f"_id_{name_column}")
+    return out
+
+
 def monthly_top_toll_trips_with_zones(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
     """The monthly top-toll trips with pick-up and drop-off zone names; a trip
     without a matching lookup row keeps NULL names."""
     winners = monthly_top_toll_trips(trips, period)
-    names = broadcast_if_small(zones.select(as_long_id(ZONE_ID).alias("_id"), F.col(ZONE_NAME).alias("_name")).where(F.col("_id").isNotNull()))
-    pu = names.select(F.col("_id").alias("_pu_id"), F.col("_name").alias("pickup_zone"))
-    do = names.select(F.col("_id").alias("_do_id"), F.col("_name").alias("dropoff_zone"))
-    out = winners.join(pu, winners[PICKUP_ZONE] == pu["_pu_id"], "left").join(do, winners[DROPOFF_ZONE] == do["_do_id"], "left")
-    return sort_spread(out.select(*winners.columns, "pickup_zone", "dropoff_zone"), [PICKUP_TS])
+    named = attach_zone_names(winners, zones, {PICKUP_ZONE: "pickup_zone", DROPOFF_ZONE: "dropoff_zone"})
+    return sort_spread(named.select(*winners.columns, "pickup_zone", "dropoff_zone"), [PICKUP_TS])
+
+
+def zone_pair_summary(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
+    """Trips, mean distance and mean total per (pick-up zone, drop-off zone)
+    pair of the period, with both zone names. NULL ids form their own pairs.
+
+    The pairs are aggregated first (partial counts per task, so a hot zone
+    costs nothing extra) and only the pair summaries meet the lookup."""
+    pairs = grouped_avg(period_trips(trips, period), [PICKUP_ZONE, DROPOFF_ZONE], _AVERAGES, count_alias="trips")
+    named = attach_zone_names(pairs, zones, {PICKUP_ZONE: "pickup_zone", DROPOFF_ZONE: "dropoff_zone"})
+    return named.select(PICKUP_ZONE, DROPOFF_ZONE, "pickup_zone", "dropoff_zone", "trips", *_AVERAGES.values())
 
 
 def zone_top_tip_trips(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR) -> DataFrame:

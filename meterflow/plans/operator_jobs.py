@@ -15,7 +15,7 @@ from meterflow.functions.temporal import calendar_date, clock_hour, day_of_month
 from meterflow.operators import filters
 from meterflow.plans import analyses as A
 from meterflow.plans import tables
-from meterflow.plans.report_jobs import PERIOD_CTE, ZONE_KEY_SQL
+from meterflow.plans.report_jobs import PERIOD_CTE, zone_key_sql
 from meterflow.schema import DROPOFF_ZONE, PICKUP_TS, PICKUP_ZONE, TOLLS, TRIP_ID, ZONE_ID
 
 # ---------------------------------------------------------------- filters
@@ -111,7 +111,7 @@ def project_derived(spark: SparkSession, base_dir: str) -> DataFrame:
 
 JOIN_DIMENSION_SQL = PERIOD_CTE + f"""
 SELECT p.*, z.Borough, z.Zone, z.service_zone
-FROM p JOIN taxi_zones z ON p.PULocationID = {ZONE_KEY_SQL.replace('LocationID', 'z.LocationID')}"""
+FROM p JOIN taxi_zones z ON p.PULocationID = {zone_key_sql('z.LocationID')}"""
 
 
 def join_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def join_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PROJECT_JOIN_SIDE_SQL = PERIOD_CTE + f"""
-SELECT p.* FROM p JOIN taxi_zones z ON p.PULocationID = {ZONE_KEY_SQL.replace('LocationID', 'z.LocationID')}
+SELECT p.* FROM p JOIN taxi_zones z ON p.PULocationID = {zone_key_sql('z.LocationID')}
 WHERE z.Zone = 'Battery Park'"""
 
 
@@ -185,7 +185,7 @@ def fn_divide(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.tip_ratios(tables.trips(spark, base_dir))
 
 
-FN_COERCE_SQL = f"SELECT LocationID, {ZONE_KEY_SQL} AS zone_id FROM taxi_zones"
+FN_COERCE_SQL = f"SELECT LocationID, {zone_key_sql()} AS zone_id FROM taxi_zones"
 
 
 def fn_coerce(spark: SparkSession, base_dir: str) -> DataFrame:

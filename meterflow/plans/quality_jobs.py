@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.plans import analyses as A
 from meterflow.plans import quality, tables
-from meterflow.plans.report_jobs import MONTHLY_TOP_TIP_DAYS_SQL
+from meterflow.plans.report_jobs import MONTHLY_TOP_TIP_DAYS_SQL, WINDOWED_TRIP_AVERAGES_SQL
 
 TRIP_COPIES_SQL = "SELECT trip_id, count(*) AS copies FROM yellow_trips GROUP BY trip_id HAVING count(*) > 1"
 
@@ -48,3 +48,14 @@ def deduplicated_monthly_top_tip_days(spark: SparkSession, base_dir: str) -> Dat
     reach the scan; only half-year rows are shuffled by trip id."""
     half_year = A.period_trips(tables.trips(spark, base_dir))
     return A.monthly_top_tip_days(quality.distinct_trips(half_year))
+
+
+DEDUPLICATED_WINDOWED_TRIP_AVERAGES_SQL = WINDOWED_TRIP_AVERAGES_SQL.replace(
+    "SELECT * FROM yellow_trips", "SELECT DISTINCT * FROM yellow_trips"
+)
+
+
+def deduplicated_windowed_trip_averages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15-day window averages with repeated deliveries counted once."""
+    half_year = A.period_trips(tables.trips(spark, base_dir))
+    return A.windowed_trip_averages(quality.distinct_trips(half_year))

@@ -19,13 +19,16 @@ WITH p AS (
     AND tpep_pickup_datetime < TIMESTAMP '2022-07-01 00:00:00'
 )"""
 
-# A lookup id read as a number; anything but optional sign and digits is NULL.
-ZONE_KEY_SQL = "CASE WHEN regexp_full_match(LocationID, '[+-]?[0-9]+') THEN TRY_CAST(LocationID AS BIGINT) END"
+
+
+def zone_key_sql(column: str = "LocationID") -> str:
+    """A lookup id read as a number; anything but optional sign and digits is NULL."""
+    return f"CASE WHEN regexp_full_match({column}, '[+-]?[0-9]+') THEN TRY_CAST({column} AS BIGINT) END"
 
 
 TOP_TIP_TRIPS_SQL = PERIOD_CTE + f""",
 sel AS (
-  SELECT p.* FROM p JOIN taxi_zones z ON p.PULocationID = {ZONE_KEY_SQL.replace('LocationID', 'z.LocationID')}
+  SELECT p.* FROM p JOIN taxi_zones z ON p.PULocationID = {zone_key_sql('z.LocationID')}
   WHERE z.Zone = 'Battery Park' AND month(p.tpep_pickup_datetime) = 3
 )
 SELECT * FROM sel WHERE tip_amount = (SELECT max(tip_amount) FROM sel)
@@ -215,7 +218,7 @@ def monthly_top_tip_days_all_deliveries(spark: SparkSession, base_dir: str) -> D
 
 
 ZONE_TOP_TIP_TRIPS_SQL = PERIOD_CTE + f""",
-j AS (SELECT p.*, z.Zone FROM p JOIN taxi_zones z ON p.PULocationID = {ZONE_KEY_SQL.replace('LocationID', 'z.LocationID')})
+j AS (SELECT p.*, z.Zone FROM p JOIN taxi_zones z ON p.PULocationID = {zone_key_sql('z.LocationID')})
 SELECT * FROM j
 QUALIFY tip_amount = max(tip_amount) OVER (PARTITION BY Zone, month(tpep_pickup_datetime))
 """
@@ -228,7 +231,7 @@ def zone_top_tip_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 MONTHLY_TOP_TOLL_TRIPS_WITH_ZONES_SQL = f"""
 WITH w AS ({MONTHLY_TOP_TOLL_TRIPS_SQL.replace('ORDER BY tpep_pickup_datetime', '')}),
-z AS (SELECT {ZONE_KEY_SQL} AS id, Zone FROM taxi_zones)
+z AS (SELECT {zone_key_sql()} AS id, Zone FROM taxi_zones)
 SELECT w.*, zp.Zone AS pickup_zone, zd.Zone AS dropoff_zone
 FROM w LEFT JOIN z zp ON w.PULocationID = zp.id LEFT JOIN z zd ON w.DOLocationID = zd.id
 ORDER BY w.tpep_pickup_datetime
@@ -244,7 +247,7 @@ BOROUGH_WINDOWED_TRIP_AVERAGES_SQL = PERIOD_CTE + f"""
 SELECT Borough, w AS "start", w + INTERVAL 15 DAY AS "end", count(*) AS trips,
        avg(trip_distance) AS avg_trip_distance, avg(total_amount) AS avg_total_amount
 FROM (SELECT p.*, z.Borough, time_bucket(INTERVAL 15 DAY, tpep_pickup_datetime, TIMESTAMP '1970-01-01') AS w
-      FROM p JOIN taxi_zones z ON p.PULocationID = {ZONE_KEY_SQL.replace('LocationID', 'z.LocationID')}
+      FROM p JOIN taxi_zones z ON p.PULocationID = {zone_key_sql('z.LocationID')}
       WHERE PULocationID <> DOLocationID)
 GROUP BY Borough, w
 """
@@ -268,3 +271,20 @@ GROUP BY reason
 def out_of_period_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trip rows per reason the half-year filter keeps or drops them."""
     return A.out_of_period_trips(tables.trips(spark, base_dir))
+
+
+ZONE_PAIR_TRIP_COUNTS_SQL = PERIOD_CTE + f""",
+g AS (SELECT PULocationID, DOLocationID, count(*) AS trips,
+             avg(trip_distance) AS avg_trip_distance, avg(total_amount) AS avg_total_amount
+      FROM p GROUP BY PULocationID, DOLocationID),
+z AS (SELECT {zone_key_sql()} AS id, Zone FROM taxi_zones)
+SELECT g.PULocationID, g.DOLocationID, zp.Zone AS pickup_zone, zd.Zone AS dropoff_zone,
+       trips, avg_trip_distance, avg_total_amount
+FROM g LEFT JOIN z zp ON g.PULocationID = zp.id LEFT JOIN z zd ON g.DOLocationID = zd.id
+"""
+
+
+def zone_pair_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips, mean distance and mean total per (pick-up, drop-off) zone pair of
+    the half-year, with both zone names: the busiest routes."""
+    return A.zone_pair_summary(tables.trips(spark, base_dir), tables.zones(spark, base_dir))

@@ -30,12 +30,16 @@ def build_session(master: str | None = None, app_name: str = "meterflow", conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Lineage cuts, result tables and stream checkpoints go below it, so that every
-    executor sees them and they outlive a lost executor. When the setting is
-    missing (a local session, as in tests) a fresh local folder is named and set.
+    Result tables and stream checkpoints go below it, so that every executor
+    sees them and they outlive a lost executor. Only a local session (one
+    machine, as in tests) without the setting gets a fresh local folder; a
+    cluster session without it is an error, since a machine-local folder would
+    not be shared.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-"))
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/")

@@ -21,6 +21,7 @@ ORDERED = {
     "anchored_trip_averages": 0,
     "daily_trip_averages": 0,
     "streaming_windowed_trip_averages": 0,
+    "deduplicated_windowed_trip_averages": 0,
 }
 
 # Jobs whose SQL constant is named for what it computes rather than the job.
