@@ -28,14 +28,23 @@ ORDERED = {
 SQL_NAMES = {"first_daily_average": "LIMIT_FIRST_SQL"}
 
 
-def _cases():
-    for module in (report_jobs, operator_jobs, ingest_jobs, streaming_jobs, quality_jobs):
+MODULES = (report_jobs, operator_jobs, ingest_jobs, streaming_jobs, quality_jobs)
+
+
+def _jobs():
+    """Public functions of (spark, base_dir) defined in the job modules."""
+    for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ != module.__name__ or name.startswith("_"):
-                continue
-            sql = getattr(module, SQL_NAMES.get(name, f"{name.upper()}_SQL"), None)
-            if sql is not None:
-                yield pytest.param(fn, sql, ORDERED.get(name), id=name)
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "base_dir"]:
+                yield module, name, fn
+
+
+def _cases():
+    for module, name, fn in _jobs():
+        sql = getattr(module, SQL_NAMES.get(name, f"{name.upper()}_SQL"), None)
+        if sql is not None:
+            yield pytest.param(fn, sql, ORDERED.get(name), id=name)
 
 
 @pytest.mark.parametrize("job, sql, order_key", list(_cases()))
