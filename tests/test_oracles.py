@@ -53,13 +53,8 @@ def test_job_matches_sql(spark, duck, job, sql, order_key):
 
 
 def test_every_job_has_sql_or_is_known():
-    without = set()
-    for module in (report_jobs, operator_jobs, ingest_jobs, streaming_jobs, quality_jobs):
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ == module.__name__ and not name.startswith("_"):
-                if not hasattr(module, SQL_NAMES.get(name, f"{name.upper()}_SQL")):
-                    without.add(name)
-    assert without == {"trip_schema_audit", "report_results"}
+    without = {name for module, name, _ in _jobs() if not hasattr(module, SQL_NAMES.get(name, f"{name.upper()}_SQL"))}
+    assert without == {"trip_schema_audit"}
 
 
 def test_schema_audit(spark):
