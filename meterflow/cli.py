@@ -1,9 +1,11 @@
 """Command line: run a report over monthly deliveries and save it.
 
-    spark-submit -m meterflow.cli top_tip_trips \\
+    spark-submit --py-files meterflow.zip meterflow/cli.py top_tip_trips \\
         --trips 'hdfs:///raw/yellow_tripdata_{month}.parquet' \\
         --zones hdfs:///raw/taxi_zone_lookup.csv --out hdfs:///reports
 
+or, on one machine, ``python -m meterflow.cli top_tip_trips ...``.
+
 ``{month}`` in ``--trips`` is replaced by each requested month (``2022-01``
 to ``2022-06`` unless ``--months`` says otherwise).
 """
