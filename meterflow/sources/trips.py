@@ -47,21 +47,35 @@ def read_monthly_trips(
     return read_trips(spark, month_paths(path_template, months), merge_schema=merge_schema)
 
 
+# Stored type -> declared types it may be read as without losing a value the
+# trip data can hold (whole counts and ids below 2**53).
+_WIDENINGS = {
+    T.ByteType(): (T.ShortType(), T.IntegerType(), T.LongType(), T.DoubleType()),
+    T.ShortType(): (T.IntegerType(), T.LongType(), T.DoubleType()),
+    T.IntegerType(): (T.LongType(), T.DoubleType()),
+    T.LongType(): (T.DoubleType(),),
+    T.FloatType(): (T.DoubleType(),),
+}
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Projects ``df`` onto ``schema``: matching columns are cast to the
+    """Projects ``df`` onto ``schema``: matching columns are widened to the
     declared type, declared columns the input lacks become NULL, undeclared
-    columns are left out. Only widening casts (int to long, long to double)
-    are expected, and those are exact.
+    columns are left out. A stored type that would have to be narrowed
+    (double to long, say) is an error rather than a silent truncation.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
-        if field.name not in present:
+        stored = present.get(field.name)
+        if stored is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif present[field.name] == field.dataType:
+        elif stored == field.dataType:
             cols.append(F.col(field.name))
-        else:
+        elif field.dataType in _WIDENINGS.get(stored, ()):
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            raise ValueError(f"column {field.name}: stored {stored.simpleString()} cannot be widened to {field.dataType.simpleString()}")
     return df.select(*cols)
 
 

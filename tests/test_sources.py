@@ -148,3 +148,10 @@ def test_audit_reports_every_status(spark, folder):
 def test_trip_schema_matches_the_delivered_table(spark):
     stored = spark.read.parquet(f"{data_dir('sf0.001')}/yellow_trips.parquet").schema
     assert [(f.name, f.dataType) for f in stored.fields] == [(f.name, f.dataType) for f in TRIP_SCHEMA.fields]
+
+
+def test_declared_schema_refuses_to_narrow(spark, folder):
+    spark.createDataFrame([(1, 2.5)], "trip_id bigint, passenger_count double").write.parquet(f"{folder}/n")
+    schema = T.StructType([T.StructField("trip_id", T.LongType()), T.StructField("passenger_count", T.LongType())])
+    with pytest.raises(ValueError, match="passenger_count"):
+        read_deliveries(spark, [f"{folder}/n"], schema)
