@@ -59,3 +59,18 @@ def deduplicated_windowed_trip_averages(spark: SparkSession, base_dir: str) -> D
     """The 15-day window averages with repeated deliveries counted once."""
     half_year = A.period_trips(tables.trips(spark, base_dir))
     return A.windowed_trip_averages(quality.distinct_trips(half_year))
+
+
+LATE_DELIVERY_STRAGGLERS_SQL = """
+SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trip_rows,
+       min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup
+FROM yellow_trips_drift WHERE tpep_pickup_datetime < TIMESTAMP '2022-07-01 00:00:00'
+GROUP BY 1
+"""
+
+
+def late_delivery_stragglers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips of the half-year that only arrived in the later July delivery,
+    per pickup month, with their first and last pickup."""
+    delivery = spark.read.parquet(tables.table_path(base_dir, tables.LATE_DELIVERY))
+    return quality.stragglers(delivery, A.HALF_YEAR[1])
