@@ -155,3 +155,13 @@ def test_declared_schema_refuses_to_narrow(spark, folder):
     schema = T.StructType([T.StructField("trip_id", T.LongType()), T.StructField("passenger_count", T.LongType())])
     with pytest.raises(ValueError, match="passenger_count"):
         read_deliveries(spark, [f"{folder}/n"], schema)
+
+
+def test_write_by_month_sizes_files_from_the_row_count(spark, folder):
+    rows = [(i, datetime(2022, 1 + i % 3, 1 + i % 28)) for i in range(300)]
+    df = spark.createDataFrame(rows, "trip_id bigint, tpep_pickup_datetime timestamp_ntz")
+    write_by_month(df, f"{folder}/t", "tpep_pickup_datetime", tiebreak="trip_id", rows_per_file=10)
+    stored = spark.read.parquet(f"{folder}/t")
+    files = stored.inputFiles()
+    assert stored.count() == 300
+    assert 30 <= len(files) <= 40
