@@ -8,13 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.schema import TRIP_SCHEMA
 
+# Files per micro-batch: a backlog found at start is taken in slices of this
+# many files, so a failed batch repeats a bounded amount of work.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def trip_stream(
     spark: SparkSession,
     source_dir: str,
     schema: T.StructType = TRIP_SCHEMA,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Trip Parquet files arriving in ``source_dir``, read as a stream.
 
@@ -34,7 +38,7 @@ def table_stream(
     spark: SparkSession,
     table_path: str,
     schema: T.StructType = TRIP_SCHEMA,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """A Parquet table read as a stream, whether it is one file or a folder.
 
