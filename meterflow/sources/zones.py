@@ -28,10 +28,10 @@ def read_zone_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_zone_lookup(df: DataFrame, path: str) -> None:
-    """Writes a small lookup as one CSV file with a header, keeping blanks and NULLs."""
+    """Writes a lookup as CSV with a header, keeping blanks and NULLs; the
+    folder it makes reads back with :func:`read_zone_lookup`."""
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

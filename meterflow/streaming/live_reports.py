@@ -49,7 +49,12 @@ def start_live_report(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Runs a streaming aggregate in complete mode and stores, per batch, the
-    snapshot ``finish(aggregate)`` below ``target_dir/batch_id=<n>``."""
+    snapshot ``finish(aggregate)`` below ``target_dir/batch_id=<n>``.
+
+    Complete mode hands every batch the whole aggregate, so it is meant for
+    aggregates with bounded keys (windows, weekday hours, days of a period);
+    each snapshot is then a few hundred rows and is written as one file.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         snapshot = finish(batch).coalesce(1)
