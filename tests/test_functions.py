@@ -79,7 +79,7 @@ def test_as_long_id_rejects_malformed_ids(spark):
 @settings(max_examples=40, deadline=None)
 @given(st.text(alphabet="0123456789+-. x", max_size=6))
 def test_as_long_id_agrees_with_python(spark, text):
-    def reference(s):
+    def parse_id(s):
         body = s[1:] if s[:1] in "+-" else s
         if not body or not body.isdigit():
             return None
@@ -87,7 +87,7 @@ def test_as_long_id_agrees_with_python(spark, text):
         return n if -(2**63) <= n < 2**63 else None
 
     got = spark.createDataFrame([(text,)], "v string").select(as_long_id("v")).first()[0]
-    assert got == reference(text)
+    assert got == parse_id(text)
 
 
 def test_results_do_not_move_with_the_session_zone(spark):
