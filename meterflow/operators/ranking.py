@@ -112,6 +112,17 @@ def sort_spread(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return df.withColumn(spread, F.monotonically_increasing_id()).orderBy(*order, F.col(spread)).drop(spread)
 
 
+def sort_bounded(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Orders a result whose size is bounded by its keys (one row per window,
+    bucket or day of a period: thousands of rows at most) inside one task.
+
+    A global sort first samples its input to pick range bounds, an extra job
+    that a result this small does not need. Trip rows, whose number grows
+    with the data, go through :func:`sort_spread` instead.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def first_row(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The single first row in ``order`` (none for an empty input).
 

@@ -52,6 +52,7 @@ from meterflow.operators.ranking import (
     rank_within,
     row_number_within,
     top_k_exact,
+    sort_bounded,
     sort_spread,
     top_k_with_ties,
 )
@@ -223,7 +224,7 @@ def window_averages(trips: DataFrame, period: Period = HALF_YEAR, days: int = 15
 
 def windowed_trip_averages(trips: DataFrame, period: Period = HALF_YEAR, days: int = 15, offset_days: int = 0) -> DataFrame:
     """:func:`window_averages` ordered by window start."""
-    return window_averages(trips, period, days, offset_days).orderBy("start")
+    return sort_bounded(window_averages(trips, period, days, offset_days), ["start"])
 
 
 def borough_windowed_trip_averages(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR, days: int = 15) -> DataFrame:
@@ -252,7 +253,7 @@ def anchored_trip_averages(trips: DataFrame, period: Period = HALF_YEAR, days: i
     kept = columns_distinct(period_trips(trips, period), PICKUP_ZONE, DROPOFF_ZONE)
     bucketed = with_anchored_bucket(kept, PICKUP_TS, days, alias="_bucket")
     out = bucketed.groupBy("_bucket").agg(F.min(PICKUP_TS).alias("start"), F.max(PICKUP_TS).alias("end"), *_average_columns())
-    return out.drop("_bucket").orderBy("start")
+    return sort_bounded(out.drop("_bucket"), ["start"])
 
 
 def daily_trip_averages(trips: DataFrame, period: Period = HALF_YEAR) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators.ranking import sort_spread
+from meterflow.operators.ranking import sort_bounded, sort_spread
 from meterflow.plans import analyses as A
 from meterflow.schema import HALF_YEAR_MONTHS, PICKUP_TS
 from meterflow.sources.sinks import read_result, write_result
@@ -17,7 +17,8 @@ from meterflow.sources.trips import read_monthly_trips
 from meterflow.sources.zones import read_zone_lookup
 
 # Each report as a function of (trips, zones), and the column its saved rows
-# are ordered by when the report is an ordered list.
+# are ordered by when the report is an ordered list. Trip rows are ordered by
+# pickup time; the other ordered reports have one row per window or bucket.
 REPORTS: dict[str, tuple[Callable[[DataFrame, DataFrame], DataFrame], str | None]] = {
     "top_tip_trips": (lambda t, z: A.top_tip_trips(t, z), None),
     "monthly_top_toll_trips": (lambda t, z: A.monthly_top_toll_trips(t), PICKUP_TS),
@@ -52,4 +53,6 @@ def run_report(
     write_result(compute_report(spark, name, trips_template, zones_csv, months), path, mode=mode)
     saved = read_result(spark, path)
     order = REPORTS[name][1]
-    return sort_spread(saved, [order]) if order else saved
+    if order is None:
+        return saved
+    return sort_spread(saved, [order]) if order == PICKUP_TS else sort_bounded(saved, [order])

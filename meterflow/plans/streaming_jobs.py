@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.operators.ranking import sort_bounded
 from meterflow.plans import analyses as A
 from meterflow.plans import tables
 from meterflow.plans.report_jobs import MONTHLY_TOP_TIP_DAYS_SQL, WEEKDAY_PEAK_HOURS_SQL, WINDOWED_TRIP_AVERAGES_SQL
@@ -42,7 +43,7 @@ STREAMING_WINDOWED_TRIP_AVERAGES_SQL = WINDOWED_TRIP_AVERAGES_SQL
 
 def streaming_windowed_trip_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 15-day window averages, kept current while trips stream in."""
-    return _live(spark, base_dir, "live_window_averages", L.live_window_averages, L.identity).orderBy("start")
+    return sort_bounded(_live(spark, base_dir, "live_window_averages", L.live_window_averages, L.identity), ["start"])
 
 
 STREAMING_WEEKDAY_PEAK_HOURS_SQL = WEEKDAY_PEAK_HOURS_SQL
