@@ -27,10 +27,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder that receives <report>/")
     parser.add_argument("--months", nargs="*", default=list(HALF_YEAR_MONTHS))
     parser.add_argument("--overwrite", action="store_true", help="replace an earlier saved result")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the saved result")
+    parser.add_argument("--show", type=int, default=0, metavar="N", help="also print the first N saved rows")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"meterflow-{args.report}")
-    saved = run_report(spark, args.report, args.trips, args.zones, args.out, args.months, "overwrite" if args.overwrite else "errorifexists")
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    saved = run_report(spark, args.report, args.trips, args.zones, args.out, args.months, mode, args.format)
     print(f"{args.report}: {saved.count()} rows saved under {args.out}")
+    if args.show > 0:
+        saved.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

@@ -46,12 +46,17 @@ def run_report(
     out_dir: str,
     months: Sequence[str] = HALF_YEAR_MONTHS,
     mode: str = "errorifexists",
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Computes a report, saves it as ``out_dir/<name>`` and returns the saved
-    rows (ordered again where the report is an ordered list)."""
+    """Computes a report, saves it as ``out_dir/<name>`` (Parquet, or CSV with
+    a header) and returns the saved rows (ordered again where the report is an
+    ordered list)."""
     path = f"{out_dir.rstrip('/')}/{name}"
-    write_result(compute_report(spark, name, trips_template, zones_csv, months), path, mode=mode)
-    saved = read_result(spark, path)
+    result = compute_report(spark, name, trips_template, zones_csv, months)
+    write_result(result, path, fmt, mode)
+    saved = read_result(spark, path, fmt)
+    if fmt != "parquet":
+        saved = saved.select(*[saved[c].cast(t) for c, t in result.dtypes])
     order = REPORTS[name][1]
     if order is None:
         return saved

@@ -56,3 +56,17 @@ def test_top_tip_trips_from_the_csv(spark, deliveries):
     out = tempfile.mkdtemp(prefix="meterflow-run-")
     saved = run_report(spark, "top_tip_trips", f"{root}/yellow_tripdata_{{month}}.parquet", f"{root}/zones.csv", out)
     assert_same_rows(saved.collect(), A.top_tip_trips(six, zones).collect())
+
+
+def test_cli_csv_output_and_show(spark, deliveries, capsys):
+    root, six, zones = deliveries
+    out = tempfile.mkdtemp(prefix="meterflow-cli-csv-")
+    cli.main(["windowed_trip_averages", "--trips", f"{root}/yellow_tripdata_{{month}}.parquet", "--zones", f"{root}/zones.csv",
+              "--out", out, "--format", "csv", "--show", "3"])
+    printed = capsys.readouterr().out
+    assert "avg_trip_distance" in printed
+    saved = run_report(spark, "windowed_trip_averages", f"{root}/yellow_tripdata_{{month}}.parquet", f"{root}/zones.csv", out, fmt="csv", mode="overwrite")
+    expected = A.windowed_trip_averages(six)
+    assert saved.schema == expected.schema
+    assert_same_rows(saved.collect(), expected.collect())
+    assert read_result(spark, f"{out}/windowed_trip_averages", "csv").count() == expected.count()
