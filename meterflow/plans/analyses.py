@@ -76,10 +76,11 @@ from meterflow.schema import (
 
 Period = tuple[str, str]
 
-# Bounds on group counts that follow from the key's domain.
+# A bound on group counts that follows from the key's domain.
 MONTHS_PER_YEAR = 12
-WEEKDAY_HOURS = 7 * 24
-DAYS_PER_YEAR = 12 * 31
+
+# The two means the time-bucket reports give, by input column.
+_AVERAGES = {DISTANCE: "avg_trip_distance", TOTAL: "avg_total_amount"}
 
 
 # ---------------------------------------------------------------- periods
@@ -133,12 +134,17 @@ def trips_from_zone(trips: DataFrame, zones: DataFrame, zone_name: str) -> DataF
     return join_dimension(trips, zone_ids_named(zones, zone_name), PICKUP_ZONE, ZONE_ID, dim_columns=[])
 
 
+def monthly_toll_winners(trips: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
+    """Per calendar month, every trip tied for the month's highest positive
+    toll, in no particular order."""
+    tolled = above(period_trips(trips, period), TOLLS, 0).withColumn("_month", month_number(PICKUP_TS))
+    return group_max_rows(tolled, ["_month"], TOLLS, known_groups=MONTHS_PER_YEAR).drop("_month")
+
+
 def monthly_top_toll_trips(trips: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
     """Per calendar month, every trip tied for the month's highest positive
     toll, ordered by pickup time."""
-    tolled = above(period_trips(trips, period), TOLLS, 0).withColumn("_month", month_number(PICKUP_TS))
-    winners = group_max_rows(tolled, ["_month"], TOLLS, known_groups=MONTHS_PER_YEAR)
-    return sort_spread(winners.drop("_month"), [PICKUP_TS])
+    return sort_spread(monthly_toll_winners(trips, period), [PICKUP_TS])
 
 
 def year_month_top_toll_trips(trips: DataFrame) -> DataFrame:
@@ -168,7 +174,7 @@ def attach_zone_names(df: DataFrame, zones: DataFrame, columns: dict[str, str])
 def monthly_top_toll_trips_with_zones(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
     """The monthly top-toll trips with pick-up and drop-off zone names; a trip
     without a matching lookup row keeps NULL names."""
-    winners = monthly_top_toll_trips(trips, period)
+    winners = monthly_toll_winners(trips, period)
     named = attach_zone_names(winners, zones, {PICKUP_ZONE: "pickup_zone", DROPOFF_ZONE: "dropoff_zone"})
     return sort_spread(named.select(*winners.columns, "pickup_zone", "dropoff_zone"), [PICKUP_TS])
 
@@ -207,8 +213,6 @@ def tolls_with_month_max(trips: DataFrame, period: Period = HALF_YEAR) -> DataFr
 
 # ---------------------------------------------------------------- time buckets
 
-_AVERAGES = {DISTANCE: "avg_trip_distance", TOTAL: "avg_total_amount"}
-
 
 def _average_columns() -> list[Column]:
     return [F.avg(c).alias(name) for c, name in _AVERAGES.items()]
