@@ -165,3 +165,11 @@ def test_write_by_month_sizes_files_from_the_row_count(spark, folder):
     files = stored.inputFiles()
     assert stored.count() == 300
     assert 30 <= len(files) <= 40
+
+
+def test_merging_footers_fails_on_the_drifted_delivery(spark):
+    base = data_dir("sf0.001")
+    paths = [f"{base}/yellow_trips.parquet", f"{base}/yellow_trips_drift.parquet"]
+    with pytest.raises(Exception, match="CANNOT_MERGE|Failed to merge"):
+        spark.read.option("mergeSchema", "true").parquet(*paths).collect()
+    assert read_deliveries(spark, paths).where(F.col("VendorID").isNull()).count() == 0
