@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import as_long_id
@@ -17,8 +17,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
     """Marks ``df`` for broadcast when its row count is proven to be small.
 
-    ``known_rows`` is a bound the caller can prove from the key domain (twelve
-    months, 168 weekday hours); otherwise the rows are counted here, with the
+    ``known_rows`` is a bound the caller can prove from the key domain (such
+    as twelve months); otherwise the rows are counted here, with the
     count capped at ``max_rows + 1`` so a large side is not scanned in full.
     A side that is too large is returned unchanged and joined by shuffle.
     """
@@ -43,9 +43,9 @@ def broadcast_aggregate(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, k
     return cached
 
 
-def zone_key(zones: DataFrame, id_column: str, alias: str = "_zone_key") -> DataFrame:
-    """Adds the lookup id read as a long; malformed ids become NULL."""
-    return zones.withColumn(alias, as_long_id(id_column))
+def with_numeric_key(lookup: DataFrame, id_column: str, alias: str = "_dim_key") -> DataFrame:
+    """Adds a lookup's text id read as a long; malformed ids become NULL."""
+    return lookup.withColumn(alias, as_long_id(id_column))
 
 
 def join_dimension(
@@ -65,14 +65,9 @@ def join_dimension(
     then ``dim_columns`` of the matched lookup row. The lookup is broadcast when
     its size is proven small, so the fact side is never shuffled for it.
     """
-    keyed = zone_key(dim, dim_key)
+    keyed = with_numeric_key(dim, dim_key)
     cols = list(dim_columns) if dim_columns is not None else [c for c in dim.columns if c != dim_key]
-    right = keyed.select(F.col("_zone_key"), *[F.col(c) for c in cols]).where(F.col("_zone_key").isNotNull())
+    right = keyed.select(F.col("_dim_key"), *[F.col(c) for c in cols]).where(F.col("_dim_key").isNotNull())
     right = broadcast_if_small(right, max_rows)
-    joined = fact.join(right, fact[fact_key] == right["_zone_key"], how)
+    joined = fact.join(right, fact[fact_key] == right["_dim_key"], how)
     return joined.select(*[fact[c] for c in fact.columns], *[right[c] for c in cols])
-
-
-def semi_join_keys(fact: DataFrame, keys: DataFrame, condition: Column | Sequence[str]) -> DataFrame:
-    """Keeps fact rows that have a partner in ``keys``; fact columns only."""
-    return fact.join(keys, condition, "left_semi")
