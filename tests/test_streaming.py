@@ -104,3 +104,24 @@ def test_live_report_over_no_files_is_empty_with_its_columns(spark):
     got = read_latest(spark, f"{root}/out", empty_result(spark, aggregate, A.top_days_from_ratios))
     assert got.collect() == []
     assert got.columns == ["day_of_month", "month", "average_tip_percentage", "rank"]
+
+
+def test_live_report_recovers_from_a_failed_batch(spark, arrivals):
+    trips, files = arrivals
+    root = tempfile.mkdtemp(prefix="meterflow-crash-")
+    source, target, checkpoint = f"{root}/in", f"{root}/out", f"{root}/checkpoint"
+    os.makedirs(source)
+    _deliver(files, source)
+    calls = {"n": 0}
+
+    def failing_finish(batch):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("storage went away")  # a made-up failure in the second batch
+        return A.top_days_from_ratios(batch)
+
+    query = start_live_report(live_tip_ratio_days(trip_stream(spark, source, max_files_per_trigger=1)), failing_finish, target, checkpoint)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    start_live_report(live_tip_ratio_days(trip_stream(spark, source, max_files_per_trigger=1)), A.top_days_from_ratios, target, checkpoint).awaitTermination()
+    assert_same_rows(read_latest(spark, target).collect(), A.monthly_top_tip_days(trips).collect())
