@@ -158,3 +158,22 @@ def test_empty_period_gives_empty_result_with_schema(trips, zones, build):
 def test_empty_period_scalars_are_null(trips):
     assert [tuple(r) for r in A.largest_tip(trips, EMPTY_PERIOD).collect()] == [(None,)]
     assert [tuple(r) for r in A.earliest_distinct_zone_pickup(trips, EMPTY_PERIOD).collect()] == [(None, None)]
+
+
+@pytest.mark.parametrize(
+    "report",
+    [A.monthly_top_toll_trips, A.windowed_trip_averages, A.weekday_peak_hours, A.monthly_top_tip_days, A.anchored_trip_averages],
+    ids=lambda f: f.__name__,
+)
+def test_zone_aware_pickups_give_the_same_answers_in_utc(spark, trips, report):
+    from pyspark.sql import functions as F
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        aware = trips.withColumn("tpep_pickup_datetime", F.col("tpep_pickup_datetime").cast("timestamp"))
+        got = [tuple(r) for r in report(aware).collect()]
+        expected = [tuple(r) for r in report(trips).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(map(str, got)) == sorted(map(str, expected))
