@@ -383,6 +383,16 @@ def monthly_top_tip_days(trips: DataFrame, period: Period = HALF_YEAR, k: int =
     return top_days_from_ratios(tip_ratio_days(period_trips(trips, period)), k)
 
 
+# Payment type of trips paid by card: the only trips whose tips are recorded.
+CARD_PAYMENT = 1
+
+
+def card_monthly_top_tip_days(trips: DataFrame, period: Period = HALF_YEAR, k: int = 5) -> DataFrame:
+    """:func:`monthly_top_tip_days` over card-paid trips only. Cash tips are
+    not recorded, so mixing cash fares into the divisor understates tipping."""
+    return monthly_top_tip_days(equals(trips, "payment_type", CARD_PAYMENT), period, k)
+
+
 def monthly_top_tip_days_exact(trips: DataFrame, period: Period = HALF_YEAR, k: int = 5) -> DataFrame:
     """Exactly ``min(k, days)`` days per month; ties go to the earlier day."""
     order = _ratio_desc() + [F.col("day_of_month").asc()]

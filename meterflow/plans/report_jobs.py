@@ -288,3 +288,12 @@ def zone_pair_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips, mean distance and mean total per (pick-up, drop-off) zone pair of
     the half-year, with both zone names: the busiest routes."""
     return A.zone_pair_summary(tables.trips(spark, base_dir), tables.zones(spark, base_dir))
+
+
+CARD_MONTHLY_TOP_TIP_DAYS_SQL = _tip_days_sql("(SELECT * FROM yellow_trips WHERE payment_type = 1)")
+
+
+def card_monthly_top_tip_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's five best tip-to-fare days over card-paid trips, whose
+    tips are the only ones recorded; ties kept."""
+    return A.card_monthly_top_tip_days(tables.trips(spark, base_dir))
