@@ -1,11 +1,21 @@
 """Readers for trip deliveries and the zone lookup, and result sinks."""
 
-from meterflow.sources.sinks import read_result, rows_per_partition, save_results, write_by_month, write_result
+from meterflow.sources.sinks import (
+    months_of_period,
+    read_by_month,
+    read_result,
+    rows_per_partition,
+    save_results,
+    write_by_month,
+    write_result,
+)
 from meterflow.sources.trips import audit_schema, conform, month_paths, read_deliveries, read_monthly_trips, read_trips
 from meterflow.sources.zones import read_zone_lookup, read_zone_table, write_zone_lookup
 
 __all__ = [
     "audit_schema",
+    "months_of_period",
+    "read_by_month",
     "conform",
     "month_paths",
     "read_deliveries",

@@ -16,18 +16,27 @@ def month_paths(path_template: str, months: Sequence[str]) -> list[str]:
     return [path_template.format(month=m) for m in months]
 
 
-def read_trips(spark: SparkSession, paths: Sequence[str], merge_schema: bool = False) -> DataFrame:
+def read_trips(
+    spark: SparkSession,
+    paths: Sequence[str],
+    merge_schema: bool = False,
+    schema: T.StructType | None = None,
+) -> DataFrame:
     """Reads trip Parquet files or folders as one table.
 
     A missing path is an error (``PATH_NOT_FOUND``), never an empty table. With
     ``merge_schema`` the columns of all footers are united and a column missing
     from a file reads as NULL; footers whose types disagree cannot be merged,
-    and :func:`read_deliveries` is the way to read those.
+    and :func:`read_deliveries` is the way to read those. A declared
+    ``schema`` skips footer inference altogether (no job over many thousands
+    of footers); its columns missing from a file read as NULL.
     """
     if not paths:
         raise ValueError("no trip paths given")
     reader = spark.read
-    if merge_schema:
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif merge_schema:
         reader = reader.option("mergeSchema", "true")
     return reader.parquet(*paths)
 
@@ -37,6 +46,7 @@ def read_monthly_trips(
     path_template: str,
     months: Sequence[str],
     merge_schema: bool = True,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Reads exactly the requested monthly deliveries as one table.
 
@@ -44,7 +54,7 @@ def read_monthly_trips(
     folder is never read. A file's month does not bound its timestamps: stray
     clocks stay in the table until a period filter removes them.
     """
-    return read_trips(spark, month_paths(path_template, months), merge_schema=merge_schema)
+    return read_trips(spark, month_paths(path_template, months), merge_schema=merge_schema, schema=schema)
 
 
 # Stored type -> declared types it may be read as without losing a value the

@@ -173,3 +173,35 @@ def test_merging_footers_fails_on_the_drifted_delivery(spark):
     with pytest.raises(Exception, match="CANNOT_MERGE|Failed to merge"):
         spark.read.option("mergeSchema", "true").parquet(*paths).collect()
     assert read_deliveries(spark, paths).where(F.col("VendorID").isNull()).count() == 0
+
+
+def test_month_table_prunes_to_the_period(spark, folder):
+    from meterflow.plans import analyses as A
+    from meterflow.sources import months_of_period, read_by_month
+    from tests.conftest import assert_same_rows
+
+    assert months_of_period("2022-01-01 00:00:00", "2022-07-01 00:00:00") == ("2022-01", "2022-06")
+    assert months_of_period("2022-01-15 00:00:00", "2022-07-01 00:00:01") == ("2022-01", "2022-07")
+    trips = spark.read.parquet(f"{data_dir('sf0.001')}/yellow_trips.parquet")
+    write_by_month(trips, f"{folder}/m", "tpep_pickup_datetime", tiebreak="trip_id")
+    pruned = read_by_month(spark, f"{folder}/m", A.HALF_YEAR)
+    assert pruned.columns == trips.columns
+    assert_same_rows(A.period_trips(pruned).collect(), A.period_trips(trips).collect())
+    assert_same_rows(A.monthly_top_tip_days(pruned).collect(), A.monthly_top_tip_days(trips).collect())
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        pruned.explain(mode="formatted")
+    scan = [line for line in buffer.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert scan and "2022-01" in scan[0] and "2022-06" in scan[0]
+
+
+def test_declared_schema_skips_inference(spark, folder):
+    from meterflow.schema import TRIP_SCHEMA
+    from meterflow.sources import read_trips
+
+    got = read_trips(spark, [f"{data_dir('sf0.001')}/yellow_trips.parquet"], schema=TRIP_SCHEMA)
+    assert got.schema == TRIP_SCHEMA
+    assert got.count() == spark.read.parquet(f"{data_dir('sf0.001')}/yellow_trips.parquet").count()
