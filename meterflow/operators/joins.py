@@ -14,6 +14,15 @@ from meterflow.functions.numeric import as_long_id
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def bounded_count(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> int | None:
+    """The row count of ``df`` when it is at most ``max_rows``, else None.
+
+    Counts at most ``max_rows + 1`` rows, so a large input is not read in full.
+    """
+    n = df.limit(max_rows + 1).count()
+    return n if n <= max_rows else None
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
     """Marks ``df`` for broadcast when its row count is proven to be small.
 
@@ -24,7 +33,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, kn
     """
     if known_rows is not None and known_rows <= max_rows:
         return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if bounded_count(df, max_rows) is not None:
         return F.broadcast(df)
     return df
 
@@ -56,6 +65,7 @@ def join_dimension(
     dim_columns: Sequence[str] | None = None,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Equi-joins a fact table to a lookup on a numeric fact key.
 
@@ -63,11 +73,13 @@ def join_dimension(
     NULL keys on either side, match nothing. A lookup id listed twice repeats the
     fact row (this is a join, not a semi-join). The output is every fact column,
     then ``dim_columns`` of the matched lookup row. The lookup is broadcast when
-    its size is proven small, so the fact side is never shuffled for it.
+    its size is proven small, so the fact side is never shuffled for it;
+    ``dim_rows``, a row count of the lookup the caller already holds, saves
+    counting it again.
     """
     keyed = with_numeric_key(dim, dim_key)
     cols = list(dim_columns) if dim_columns is not None else [c for c in dim.columns if c != dim_key]
     right = keyed.select(F.col("_dim_key"), *[F.col(c) for c in cols]).where(F.col("_dim_key").isNotNull())
-    right = broadcast_if_small(right, max_rows)
+    right = broadcast_if_small(right, max_rows, known_rows=dim_rows)
     joined = fact.join(right, fact[fact_key] == right["_dim_key"], how)
     return joined.select(*[fact[c] for c in fact.columns], *[right[c] for c in cols])

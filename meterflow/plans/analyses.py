@@ -44,7 +44,7 @@ from meterflow.operators.filters import (
     in_period,
     period_predicate,
 )
-from meterflow.operators.joins import broadcast_if_small, join_dimension
+from meterflow.operators.joins import bounded_count, broadcast_if_small, join_dimension
 from meterflow.operators.ranking import (
     attach_group_max,
     first_row,
@@ -193,9 +193,12 @@ def zone_pair_summary(trips: DataFrame, zones: DataFrame, period: Period = HALF_
 def zone_top_tip_trips(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
     """Per pick-up zone name and calendar month, every trip tied for the
     highest tip. Ids sharing a name form one group; NULL names one of their own."""
-    joined = join_dimension(period_trips(trips, period), zones, PICKUP_ZONE, ZONE_ID, dim_columns=[ZONE_NAME])
+    lookup_rows = bounded_count(zones)
+    joined = join_dimension(period_trips(trips, period), zones, PICKUP_ZONE, ZONE_ID, dim_columns=[ZONE_NAME], dim_rows=lookup_rows)
     keyed = joined.withColumn("_month", month_number(PICKUP_TS))
-    return group_max_rows(keyed, [ZONE_NAME, "_month"], TIP).drop("_month")
+    # Every group is a lookup name and a month, so the lookup's size bounds them.
+    groups = lookup_rows * MONTHS_PER_YEAR if lookup_rows is not None else None
+    return group_max_rows(keyed, [ZONE_NAME, "_month"], TIP, known_groups=groups).drop("_month")
 
 
 def zone_top_tip_rows(trips: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
