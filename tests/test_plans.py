@@ -81,3 +81,14 @@ def test_top_k_limits_before_the_window(spark):
     trips = tables.trips(spark, data_dir())
     text = plan_text(A.weekday_peak_hours(trips))
     assert "WindowGroupLimit" in text
+
+
+def test_zone_month_maxima_need_no_cache(spark):
+    text = plan_text(report_jobs.zone_top_tip_trips(spark, data_dir()))
+    assert "InMemoryRelation" not in text
+    assert text.count("BroadcastHashJoin") >= 2
+
+
+def test_key_bounded_results_sort_without_sampling(spark):
+    text = plan_text(report_jobs.windowed_trip_averages(spark, data_dir()))
+    assert "rangepartitioning" not in text
