@@ -21,6 +21,12 @@ def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def odd_dir() -> str:
+    """The small copy of the tables with NULLs, repeated rows and repeated
+    keys, in the same folder as the scale folders."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="meterflow-test-")
@@ -40,14 +46,28 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_views(folder: str):
     import duckdb
 
     con = duckdb.connect()
     for name in TABLES:
-        path = os.path.join(data_dir(), f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    con = duck_views(data_dir())
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_duck():
+    if not os.path.isdir(odd_dir()):
+        pytest.skip("no odd tables beside the scale folders")
+    con = duck_views(odd_dir())
     yield con
     con.close()
 

@@ -7,7 +7,7 @@ import inspect
 import pytest
 
 from meterflow.plans import ingest_jobs, operator_jobs, quality_jobs, report_jobs, streaming_jobs
-from tests.conftest import assert_same, data_dir
+from tests.conftest import assert_same, data_dir, odd_dir
 
 # Jobs whose rows come back ordered, with the position of the ordering column.
 ORDERED = {
@@ -52,6 +52,11 @@ def test_job_matches_sql(spark, duck, job, sql, order_key):
     assert_same(job(spark, data_dir()), duck, sql, order_key=order_key)
 
 
+@pytest.mark.parametrize("job, sql, order_key", list(_cases()))
+def test_job_matches_sql_on_odd_rows(spark, odd_duck, job, sql, order_key):
+    assert_same(job(spark, odd_dir()), odd_duck, sql, order_key=order_key)
+
+
 def test_every_job_has_sql_or_is_known():
     without = {name for module, name, _ in _jobs() if not hasattr(module, SQL_NAMES.get(name, f"{name.upper()}_SQL"))}
     assert without == {"trip_schema_audit"}
