@@ -190,6 +190,30 @@ def zone_pair_summary(trips: DataFrame, zones: DataFrame, period: Period = HALF_
     return named.select(PICKUP_ZONE, DROPOFF_ZONE, "pickup_zone", "dropoff_zone", "trips", *_AVERAGES.values())
 
 
+def zone_pair_top_routes(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR, k: int = 5) -> DataFrame:
+    """Per pick-up borough, the ``k`` (pick-up zone, drop-off zone) pairs with
+    the most trips of the period, ranked with ties kept at the cut, with both
+    zone names.
+
+    A pair ranks under every borough the lookup gives its pick-up id (once per
+    distinct borough); a pick-up id without a lookup row, or NULL, ranks under a
+    NULL borough. Trips are counted per pair before any ranking (partial counts
+    per task), so the ranking window only sees pair counts, whose number is
+    bounded by the zone ids rather than by the trips; the rank filter also lets
+    Spark keep at most the top rows per borough before that window's shuffle.
+    """
+    pairs = period_trips(trips, period).groupBy(PICKUP_ZONE, DROPOFF_ZONE).agg(F.count(F.lit(1)).alias("trips"))
+    boroughs = broadcast_if_small(
+        zones.select(as_long_id(ZONE_ID).alias("_id"), F.col(ZONE_BOROUGH).alias("pickup_borough"))
+        .where(F.col("_id").isNotNull())
+        .distinct()
+    )
+    keyed = pairs.join(boroughs, pairs[PICKUP_ZONE] == boroughs["_id"], "left").drop("_id")
+    ranked = top_k_with_ties(keyed, ["pickup_borough"], [F.col("trips").desc()], k)
+    named = attach_zone_names(ranked, zones, {PICKUP_ZONE: "pickup_zone", DROPOFF_ZONE: "dropoff_zone"})
+    return named.select("pickup_borough", "rank", PICKUP_ZONE, DROPOFF_ZONE, "pickup_zone", "dropoff_zone", "trips")
+
+
 def zone_top_tip_trips(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
     """Per pick-up zone name and calendar month, every trip tied for the
     highest tip. Ids sharing a name form one group; NULL names one of their own."""

@@ -290,6 +290,26 @@ def zone_pair_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.zone_pair_summary(tables.trips(spark, base_dir), tables.zones(spark, base_dir))
 
 
+ZONE_PAIR_TOP_ROUTES_SQL = PERIOD_CTE + f""",
+g AS (SELECT PULocationID, DOLocationID, count(*) AS trips FROM p GROUP BY PULocationID, DOLocationID),
+b AS (SELECT DISTINCT {zone_key_sql()} AS id, Borough FROM taxi_zones),
+r AS (SELECT g.*, b.Borough AS pickup_borough,
+             rank() OVER (PARTITION BY b.Borough ORDER BY g.trips DESC) AS rank
+      FROM g LEFT JOIN b ON g.PULocationID = b.id),
+z AS (SELECT {zone_key_sql()} AS id, Zone FROM taxi_zones)
+SELECT r.pickup_borough, r.rank, r.PULocationID, r.DOLocationID,
+       zp.Zone AS pickup_zone, zd.Zone AS dropoff_zone, r.trips
+FROM r LEFT JOIN z zp ON r.PULocationID = zp.id LEFT JOIN z zd ON r.DOLocationID = zd.id
+WHERE r.rank <= 5
+"""
+
+
+def zone_pair_top_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pick-up borough, the five zone pairs with the most half-year trips,
+    ties kept, with both zone names: each borough's busiest routes."""
+    return A.zone_pair_top_routes(tables.trips(spark, base_dir), tables.zones(spark, base_dir))
+
+
 CARD_MONTHLY_TOP_TIP_DAYS_SQL = _tip_days_sql("(SELECT * FROM yellow_trips WHERE payment_type = 1)")
 
 

@@ -177,3 +177,34 @@ def test_zone_aware_pickups_give_the_same_answers_in_utc(spark, trips, report):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted(map(str, got)) == sorted(map(str, expected))
+
+
+def _routes(df):
+    return sorted((r.pickup_borough or "", r.rank, r.PULocationID or 0, r.DOLocationID or 0, r.trips) for r in df.collect())
+
+
+def test_zone_pair_top_routes_keeps_ties_past_the_cut(trips, zones):
+    assert _routes(A.zone_pair_top_routes(trips, zones)) == [
+        ("", 1, 0, 0, 1),
+        ("Manhattan", 1, 4, 4, 7),
+        ("Manhattan", 2, 4, 13, 2),
+        ("Manhattan", 2, 12, 4, 2),
+        ("Manhattan", 4, 4, 12, 1),
+        ("Manhattan", 4, 12, 0, 1),
+        ("Manhattan", 4, 12, 13, 1),
+        ("Manhattan", 4, 13, 12, 1),
+    ]
+    named = {(r.PULocationID, r.DOLocationID): (r.pickup_zone, r.dropoff_zone) for r in A.zone_pair_top_routes(trips, zones).collect()}
+    assert named[(12, 13)] == ("Battery Park", "Battery Park City")
+    assert named[(12, None)] == ("Battery Park", None)
+
+
+def test_zone_pair_top_routes_cut_at_two(trips, zones):
+    rows = _routes(A.zone_pair_top_routes(trips, zones, k=2))
+    assert rows == [("", 1, 0, 0, 1), ("Manhattan", 1, 4, 4, 7), ("Manhattan", 2, 4, 13, 2), ("Manhattan", 2, 12, 4, 2)]
+
+
+def test_zone_pair_top_routes_ranks_an_id_under_each_of_its_boroughs(spark, trips):
+    listed_twice = edge_zones(spark, extra=[("13", "Brooklyn", "Other Park", None)])
+    brooklyn = {row[1:] for row in _routes(A.zone_pair_top_routes(trips, listed_twice)) if row[0] == "Brooklyn"}
+    assert brooklyn == {(1, 13, 12, 1)}
