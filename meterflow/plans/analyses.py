@@ -157,12 +157,14 @@ def year_month_top_toll_trips(trips: DataFrame) -> DataFrame:
     return sort_spread(winners.drop("_year", "_month"), [PICKUP_TS])
 
 
-def attach_zone_names(df: DataFrame, zones: DataFrame, columns: dict[str, str]) -> DataFrame:
+def attach_zone_names(df: DataFrame, zones: DataFrame, columns: dict[str, str], lookup_rows: int | None = None) -> DataFrame:
     """Adds the lookup's zone name for each id column (``{id column: name
     column}``); an id without a lookup row, or NULL, gets a NULL name and the
-    row is kept. The lookup is broadcast once its size is proven small."""
+    row is kept. The lookup is broadcast once its size is proven small, by
+    ``lookup_rows`` when the caller has counted it already."""
     names = broadcast_if_small(
-        zones.select(as_long_id(ZONE_ID).alias("_id"), F.col(ZONE_NAME).alias("_name")).where(F.col("_id").isNotNull())
+        zones.select(as_long_id(ZONE_ID).alias("_id"), F.col(ZONE_NAME).alias("_name")).where(F.col("_id").isNotNull()),
+        known_rows=lookup_rows,
     )
     out = df
     for id_column, name_column in columns.items():
@@ -203,14 +205,17 @@ def zone_pair_top_routes(trips: DataFrame, zones: DataFrame, period: Period = HA
     Spark keep at most the top rows per borough before that window's shuffle.
     """
     pairs = period_trips(trips, period).groupBy(PICKUP_ZONE, DROPOFF_ZONE).agg(F.count(F.lit(1)).alias("trips"))
+    # One count of the lookup bounds both broadcast sides: neither has more rows.
+    lookup_rows = bounded_count(zones)
     boroughs = broadcast_if_small(
         zones.select(as_long_id(ZONE_ID).alias("_id"), F.col(ZONE_BOROUGH).alias("pickup_borough"))
         .where(F.col("_id").isNotNull())
-        .distinct()
+        .distinct(),
+        known_rows=lookup_rows,
     )
     keyed = pairs.join(boroughs, pairs[PICKUP_ZONE] == boroughs["_id"], "left").drop("_id")
     ranked = top_k_with_ties(keyed, ["pickup_borough"], [F.col("trips").desc()], k)
-    named = attach_zone_names(ranked, zones, {PICKUP_ZONE: "pickup_zone", DROPOFF_ZONE: "dropoff_zone"})
+    named = attach_zone_names(ranked, zones, {PICKUP_ZONE: "pickup_zone", DROPOFF_ZONE: "dropoff_zone"}, lookup_rows)
     return named.select("pickup_borough", "rank", PICKUP_ZONE, DROPOFF_ZONE, "pickup_zone", "dropoff_zone", "trips")
 
 
