@@ -425,6 +425,23 @@ def card_monthly_top_tip_days(trips: DataFrame, period: Period = HALF_YEAR, k: i
     return monthly_top_tip_days(equals(trips, "payment_type", CARD_PAYMENT), period, k)
 
 
+def payment_type_tip_ratios(trips: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
+    """Per pickup month and payment type of the period: trips, total tips,
+    total fares, and total tips over total fares (NULL when the fares sum to 0).
+
+    Only card tips are recorded, so the card rows show actual tipping and the
+    others how far they pull an all-payments ratio down. Both keys are small
+    domains and the sums are split into partial and final steps, so a payment
+    type holding most trips sends one partial row per task.
+    """
+    return period_trips(trips, period).groupBy(month_number(PICKUP_TS).alias("month"), F.col("payment_type")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(TIP).alias("total_tips"),
+        F.sum(FARE).alias("total_fares"),
+        safe_divide(F.sum(TIP), F.sum(FARE)).alias("tip_ratio"),
+    )
+
+
 def monthly_top_tip_days_exact(trips: DataFrame, period: Period = HALF_YEAR, k: int = 5) -> DataFrame:
     """Exactly ``min(k, days)`` days per month; ties go to the earlier day."""
     order = _ratio_desc() + [F.col("day_of_month").asc()]

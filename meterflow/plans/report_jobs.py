@@ -317,3 +317,17 @@ def card_monthly_top_tip_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each month's five best tip-to-fare days over card-paid trips, whose
     tips are the only ones recorded; ties kept."""
     return A.card_monthly_top_tip_days(tables.trips(spark, base_dir))
+
+
+PAYMENT_TYPE_TIP_RATIOS_SQL = PERIOD_CTE + """
+SELECT CAST(month(tpep_pickup_datetime) AS INTEGER) AS "month", payment_type, count(*) AS trips,
+       sum(tip_amount) AS total_tips, sum(fare_amount) AS total_fares,
+       sum(tip_amount) / nullif(sum(fare_amount), 0) AS tip_ratio
+FROM p GROUP BY 1, 2
+"""
+
+
+def payment_type_tip_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and payment type of the half-year: trips, tips, fares and
+    tips over fares, to show how much unrecorded cash tips dilute the ratio."""
+    return A.payment_type_tip_ratios(tables.trips(spark, base_dir))

@@ -208,3 +208,18 @@ def test_zone_pair_top_routes_ranks_an_id_under_each_of_its_boroughs(spark, trip
     listed_twice = edge_zones(spark, extra=[("13", "Brooklyn", "Other Park", None)])
     brooklyn = {row[1:] for row in _routes(A.zone_pair_top_routes(trips, listed_twice)) if row[0] == "Brooklyn"}
     assert brooklyn == {(1, 13, 12, 1)}
+
+
+def test_payment_type_tip_ratios(spark):
+    # Made-up trips: card (1) and cash (2) in March, a zero-fare cash trip in
+    # April, and one card trip on the period's upper bound.
+    rows = [
+        (datetime(2022, 3, 1, 8), 1, 10.0, 2.0),
+        (datetime(2022, 3, 2, 9), 1, 30.0, 6.0),
+        (datetime(2022, 3, 3, 10), 2, 20.0, 0.0),
+        (datetime(2022, 4, 1, 0), 2, 0.0, 0.0),
+        (datetime(2022, 7, 1, 0), 1, 50.0, 50.0),
+    ]
+    trips = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, payment_type bigint, fare_amount double, tip_amount double")
+    got = sorted((r.month, r.payment_type, r.trips, r.total_tips, r.total_fares, r.tip_ratio) for r in A.payment_type_tip_ratios(trips).collect())
+    assert got == [(3, 1, 2, 8.0, 40.0, 0.2), (3, 2, 1, 0.0, 20.0, 0.0), (4, 2, 1, 0.0, 0.0, None)]
