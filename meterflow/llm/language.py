@@ -186,7 +186,7 @@ def fit_language_model(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, c
     rows = rows.select("lang", F.xxhash64("text").alias("rank"), "text")
     # Texts are chosen by their hash alone, then read; copies count once.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
-    chosen = rows.groupBy("lang", "rank").agg().withColumn("place", place).where(F.col("place") <= documents)
+    chosen = rows.select("lang", "rank").distinct().withColumn("place", place).where(F.col("place") <= documents)
     chosen = broadcast_if_small(chosen.drop("place"))
     sample = rows.join(chosen, ["lang", "rank"], "left_semi")
     sample = sample.groupBy("lang", "rank").agg(F.min(F.substring("text", 1, characters)).alias("text"))
