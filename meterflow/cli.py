@@ -13,6 +13,7 @@ to ``2022-06`` unless ``--months`` says otherwise).
 from __future__ import annotations
 
 import argparse
+import time
 
 from meterflow.plans.report_runs import REPORTS, run_report
 from meterflow.schema import HALF_YEAR_MONTHS
@@ -32,8 +33,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"meterflow-{args.report}")
     mode = "overwrite" if args.overwrite else "errorifexists"
+    began = time.monotonic()
     saved = run_report(spark, args.report, args.trips, args.zones, args.out, args.months, mode, args.format)
-    print(f"{args.report}: {saved.count()} rows saved under {args.out}")
+    seconds = time.monotonic() - began
+    print(f"{args.report}: {saved.count()} rows saved under {args.out} in {seconds:.1f} s")
     if args.show > 0:
         saved.show(args.show, truncate=False)
 

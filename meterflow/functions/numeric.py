@@ -23,4 +23,4 @@ def as_long_id(value: Column | str) -> Column:
     simply matches nothing.
     """
     s = _col(value)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("bigint"))

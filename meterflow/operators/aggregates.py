@@ -32,10 +32,6 @@ def earliest_date(df: DataFrame, ts: str) -> Column:
     return df.select(calendar_date(F.min(ts))).scalar()
 
 
-def grouped_max(df: DataFrame, keys: Sequence[Column | str], column: str, alias: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.max(column).alias(alias))
-
-
 def grouped_avg(
     df: DataFrame,
     keys: Sequence[Column | str],

@@ -38,20 +38,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, kn
     return df
 
 
-def broadcast_aggregate(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
-    """Like :func:`broadcast_if_small` for an aggregate that is reused.
-
-    Without a domain bound the aggregate is cached and counted once, so the
-    join reads the cached rows instead of computing the aggregate again.
-    """
-    if known_rows is not None and known_rows <= max_rows:
-        return F.broadcast(df)
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
-
-
 def with_numeric_key(lookup: DataFrame, id_column: str, alias: str = "_dim_key") -> DataFrame:
     """Adds a lookup's text id read as a long; malformed ids become NULL."""
     return lookup.withColumn(alias, as_long_id(id_column))

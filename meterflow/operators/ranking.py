@@ -13,22 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_aggregate
+from meterflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def _window(keys: Sequence[Column | str], order: Sequence[Column]):
     return Window.partitionBy(*keys).orderBy(*order)
 
 
-def partition_max(column: str, keys: Sequence[Column | str]) -> Column:
-    """The partition's maximum attached to each row (whole-partition frame).
-
-    A window moves every row of a key to one task; for large inputs prefer
-    :func:`attach_group_max`, which never shuffles the rows themselves.
-    """
-    return F.max(column).over(Window.partitionBy(*keys))
-
-
 def row_number_within(keys: Sequence[Column | str], order: Sequence[Column]) -> Column:
     """1, 2, 3, ... per partition in the given order, no gaps or repeats."""
     return F.row_number().over(_window(keys, order))
@@ -73,7 +64,7 @@ def attach_group_max(
     themselves are never shuffled, so a hot key costs nothing extra. NULL keys
     form their own group.
     """
-    side = broadcast_aggregate(_group_maxima(df, keys, column, alias), max_groups, known_groups)
+    side = broadcast_if_small(_group_maxima(df, keys, column, alias), max_groups, known_groups)
     cond = [df[k].eqNullSafe(side[f"_gk{i}"]) for i, k in enumerate(keys)]
     joined = df.join(side, cond, "left")
     return joined.select(*[df[c] for c in df.columns], side[alias])
@@ -93,13 +84,13 @@ def group_max_rows(
     against the broadcast per-group maxima, so the tied rows are emitted by the
     scanning tasks in parallel instead of gathering each group in one task.
     """
-    side = broadcast_aggregate(_group_maxima(df, keys, column, "_group_max"), max_groups, known_groups)
+    side = broadcast_if_small(_group_maxima(df, keys, column, "_group_max"), max_groups, known_groups)
     cond = [df[k].eqNullSafe(side[f"_gk{i}"]) for i, k in enumerate(keys)]
     cond.append(df[column] == side["_group_max"])
     return df.join(side, cond, "left_semi")
 
 
-def sort_spread(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_spread(df: DataFrame, order: Sequence[Column | str], settle: bool = False) -> DataFrame:
     """Sorts the whole table by ``order``; rows with equal keys come in any order.
 
     A global sort range-partitions on its keys, and a single key value (one
@@ -107,20 +98,27 @@ def sort_spread(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     position (fixed for a given input split, so a retried task sees the same
     value) is added as the last key, so that equal keys spread over as many
     ranges as their rows need.
+
+    The sort reads its input twice, first to sample it. ``settle`` shuffles the
+    rows once before, so that few rows that are costly to compute are computed once.
     """
     spread = "_sort_spread"
-    return df.withColumn(spread, F.monotonically_increasing_id()).orderBy(*order, F.col(spread)).drop(spread)
+    placed = df.withColumn(spread, F.monotonically_increasing_id())
+    if settle:
+        placed = placed.repartition(spread)
+    return placed.orderBy(*order, F.col(spread)).drop(spread)
 
 
 def sort_bounded(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Orders a result whose size is bounded by its keys (one row per window,
     bucket or day of a period: thousands of rows at most) inside one task.
 
-    A global sort first samples its input to pick range bounds, an extra job
+    Only the finished rows move there; what computes them stays parallel. A
+    global sort first samples its input to pick range bounds, an extra job
     that a result this small does not need. Trip rows, whose number grows
     with the data, go through :func:`sort_spread` instead.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def first_row(df: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import as_long_id, safe_divide
@@ -33,7 +33,7 @@ from meterflow.operators.aggregates import (
     sum_count_mean,
     time_extent,
 )
-from meterflow.operators.buckets import window_aggregate, with_anchored_bucket
+from meterflow.operators.buckets import window_aggregate
 from meterflow.operators.filters import (
     above,
     columns_differ,
@@ -76,8 +76,9 @@ from meterflow.schema import (
 
 Period = tuple[str, str]
 
-# A bound on group counts that follows from the key's domain.
+# Bounds on group counts that follow from the domain of the key.
 MONTHS_PER_YEAR = 12
+YEARS = 9999
 
 # The two means the time-bucket reports give, by input column.
 _AVERAGES = {DISTANCE: "avg_trip_distance", TOTAL: "avg_total_amount"}
@@ -144,7 +145,7 @@ def monthly_toll_winners(trips: DataFrame, period: Period = HALF_YEAR) -> DataFr
 def monthly_top_toll_trips(trips: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
     """Per calendar month, every trip tied for the month's highest positive
     toll, ordered by pickup time."""
-    return sort_spread(monthly_toll_winners(trips, period), [PICKUP_TS])
+    return sort_spread(monthly_toll_winners(trips, period), [PICKUP_TS], settle=True)
 
 
 def year_month_top_toll_trips(trips: DataFrame) -> DataFrame:
@@ -153,8 +154,8 @@ def year_month_top_toll_trips(trips: DataFrame) -> DataFrame:
     tolled = above(trips.where(F.col(PICKUP_TS).isNotNull()), TOLLS, 0).withColumns(
         {"_year": year_number(PICKUP_TS), "_month": month_number(PICKUP_TS)}
     )
-    winners = group_max_rows(tolled, ["_year", "_month"], TOLLS)
-    return sort_spread(winners.drop("_year", "_month"), [PICKUP_TS])
+    winners = group_max_rows(tolled, ["_year", "_month"], TOLLS, known_groups=YEARS * MONTHS_PER_YEAR)
+    return sort_spread(winners.drop("_year", "_month"), [PICKUP_TS], settle=True)
 
 
 def attach_zone_names(df: DataFrame, zones: DataFrame, columns: dict[str, str], lookup_rows: int | None = None) -> DataFrame:
@@ -178,7 +179,7 @@ def monthly_top_toll_trips_with_zones(trips: DataFrame, zones: DataFrame, period
     without a matching lookup row keeps NULL names."""
     winners = monthly_toll_winners(trips, period)
     named = attach_zone_names(winners, zones, {PICKUP_ZONE: "pickup_zone", DROPOFF_ZONE: "dropoff_zone"})
-    return sort_spread(named.select(*winners.columns, "pickup_zone", "dropoff_zone"), [PICKUP_TS])
+    return sort_spread(named.select(*winners.columns, "pickup_zone", "dropoff_zone"), [PICKUP_TS], settle=True)
 
 
 def zone_pair_summary(trips: DataFrame, zones: DataFrame, period: Period = HALF_YEAR) -> DataFrame:
@@ -281,14 +282,29 @@ def trip_counts_per_window(trips: DataFrame, period: Period = HALF_YEAR, days: i
     return window_aggregate(period_trips(trips, period), PICKUP_TS, days, [F.count(F.lit(1)).alias("trips")])
 
 
+def _date_buckets(dates: DataFrame, days: int) -> DataFrame:
+    """One row per ``_date`` with ``_first``, the earliest of them, and the
+    ``days``-wide ``_bucket`` counted from it.
+
+    The period bounds the dates, so a single window sees a few hundred rows and the
+    trips are read once.
+    """
+    dated = dates.withColumn("_first", F.min("_date").over(Window.partitionBy()))
+    return dated.withColumn("_bucket", floor_bucket(days_between(F.col("_first"), F.col("_date")), days))
+
+
 def anchored_trip_averages(trips: DataFrame, period: Period = HALF_YEAR, days: int = 15) -> DataFrame:
     """Mean distance and total per ``days``-wide bucket counted from the first
     kept pickup's date, with each bucket's first and last pickup, by start.
 
     Zones are compared NULL-safe: one unknown zone keeps the trip."""
     kept = columns_distinct(period_trips(trips, period), PICKUP_ZONE, DROPOFF_ZONE)
-    bucketed = with_anchored_bucket(kept, PICKUP_TS, days, alias="_bucket")
-    out = bucketed.groupBy("_bucket").agg(F.min(PICKUP_TS).alias("start"), F.max(PICKUP_TS).alias("end"), *_average_columns())
+    parts = [f(c).alias(f"_{f.__name__}_{c}") for c in _AVERAGES for f in (F.sum, F.count)]
+    dates = kept.groupBy(calendar_date(PICKUP_TS).alias("_date")).agg(
+        F.min(PICKUP_TS).alias("start"), F.max(PICKUP_TS).alias("end"), *parts
+    )
+    means = [safe_divide(F.sum(f"_sum_{c}"), F.sum(f"_count_{c}")).alias(name) for c, name in _AVERAGES.items()]
+    out = _date_buckets(dates, days).groupBy("_bucket").agg(F.min("start").alias("start"), F.max("end").alias("end"), *means)
     return sort_bounded(out.drop("_bucket"), ["start"])
 
 
@@ -304,11 +320,9 @@ def first_daily_average(trips: DataFrame, period: Period = HALF_YEAR) -> DataFra
 
 def trip_counts_per_bucket(trips: DataFrame, period: Period = HALF_YEAR, days: int = 15) -> DataFrame:
     """Period trips per ``days``-wide bucket counted from the first date."""
-    rows = period_trips(trips, period)
-    anchor = earliest_date(rows, PICKUP_TS)
-    bucketed = with_anchored_bucket(rows, PICKUP_TS, days, anchor=anchor, alias="bucket")
-    counted = bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("trips"))
-    return counted.select("bucket", F.date_add(anchor, (F.col("bucket") * days).cast("int")).alias("first_date"), "trips")
+    dates = period_trips(trips, period).groupBy(calendar_date(PICKUP_TS).alias("_date")).agg(F.count(F.lit(1)).alias("_trips"))
+    counted = _date_buckets(dates, days).groupBy(F.col("_bucket").alias("bucket"), "_first").agg(F.sum("_trips").alias("trips"))
+    return counted.select("bucket", F.date_add("_first", (F.col("bucket") * days).cast("int")).alias("first_date"), "trips")
 
 
 def days_since_first(trips: DataFrame, period: Period = HALF_YEAR) -> DataFrame:

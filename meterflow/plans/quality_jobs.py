@@ -4,10 +4,12 @@ folder), with SQL (DuckDB dialect) stating the same result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.plans import analyses as A
 from meterflow.plans import quality, tables
 from meterflow.plans.report_jobs import MONTHLY_TOP_TIP_DAYS_SQL, WINDOWED_TRIP_AVERAGES_SQL
+from meterflow.schema import PICKUP_TS, TRIP_ID
 
 TRIP_COPIES_SQL = "SELECT trip_id, count(*) AS copies FROM yellow_trips GROUP BY trip_id HAVING count(*) > 1"
 
@@ -64,7 +66,7 @@ def deduplicated_windowed_trip_averages(spark: SparkSession, base_dir: str) -> D
 LATE_DELIVERY_STRAGGLERS_SQL = """
 SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trip_rows,
        min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup
-FROM yellow_trips_drift WHERE tpep_pickup_datetime < TIMESTAMP '2022-07-01 00:00:00'
+FROM yellow_trips_drift WHERE tpep_pickup_datetime >= TIMESTAMP '2022-01-01' AND tpep_pickup_datetime < TIMESTAMP '2022-07-01'
 GROUP BY 1
 """
 
@@ -73,4 +75,29 @@ def late_delivery_stragglers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips of the half-year that only arrived in the later July delivery,
     per pickup month, with their first and last pickup."""
     delivery = spark.read.parquet(tables.table_path(base_dir, tables.LATE_DELIVERY))
-    return quality.stragglers(delivery, A.HALF_YEAR[1])
+    return quality.stragglers(delivery, A.HALF_YEAR)
+
+
+LATE_ARRIVALS_SQL = """
+WITH arrived AS (
+    SELECT delivery_month, tpep_pickup_datetime AS pickup
+    FROM yellow_trips JOIN trip_deliveries USING (trip_id) WHERE delivery_month IS NOT NULL
+    UNION ALL SELECT '2022-07', tpep_pickup_datetime FROM yellow_trips_drift
+), aged AS (
+    SELECT delivery_month, count(*) OVER (PARTITION BY delivery_month) AS delivery_rows,
+        CAST(substr(delivery_month, 1, 4) AS INT) * 12 + CAST(substr(delivery_month, 6, 2) AS INT)
+            - year(pickup) * 12 - month(pickup) AS months_late
+    FROM arrived
+)
+SELECT delivery_month, CAST(months_late AS INT) AS months_late, count(*) AS late_rows, any_value(delivery_rows) AS delivery_rows
+FROM aged WHERE months_late >= 1 GROUP BY ALL
+"""
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery, how many trips arrived how many months after their pickup."""
+    log = spark.read.parquet(tables.table_path(base_dir, tables.DELIVERY_LOG))
+    known = tables.trips(spark, base_dir).join(log.select(TRIP_ID, "delivery_month"), TRIP_ID)
+    july = spark.read.parquet(tables.table_path(base_dir, tables.LATE_DELIVERY))
+    july = july.select(F.lit(tables.LATE_DELIVERY_MONTH).alias("delivery_month"), PICKUP_TS)
+    return quality.late_arrivals(known.select("delivery_month", PICKUP_TS).union(july))

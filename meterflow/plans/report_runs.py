@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators.ranking import sort_bounded, sort_spread
 from meterflow.plans import analyses as A
-from meterflow.schema import HALF_YEAR_MONTHS, PICKUP_TS
+from meterflow.schema import HALF_YEAR_MONTHS, PICKUP_TS, TRIP_SCHEMA
 from meterflow.sources.sinks import read_result, write_result
-from meterflow.sources.trips import read_monthly_trips
+from meterflow.sources.trips import month_paths, read_deliveries
 from meterflow.sources.zones import read_zone_lookup
 
 # Each report as a function of (trips, zones), and the column its saved rows
@@ -31,9 +31,10 @@ REPORTS: dict[str, tuple[Callable[[DataFrame, DataFrame], DataFrame], str | None
 
 
 def compute_report(spark: SparkSession, name: str, trips_template: str, zones_csv: str, months: Sequence[str] = HALF_YEAR_MONTHS) -> DataFrame:
-    """The report over exactly the requested monthly deliveries."""
+    """The report over exactly the requested monthly deliveries, whose stored
+    types may differ; a month that was not delivered is an error."""
     build, order = REPORTS[name]
-    trips = read_monthly_trips(spark, trips_template, months)
+    trips = read_deliveries(spark, month_paths(trips_template, months), TRIP_SCHEMA)
     zones = read_zone_lookup(spark, zones_csv)
     return build(trips, zones)
 

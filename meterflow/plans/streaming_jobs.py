@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.operators.ranking import sort_bounded
 from meterflow.plans import analyses as A
 from meterflow.plans import tables
+from meterflow.plans.ingest_jobs import SCAN_MERGE_SCHEMA_SQL
 from meterflow.plans.report_jobs import MONTHLY_TOP_TIP_DAYS_SQL, WEEKDAY_PEAK_HOURS_SQL, WINDOWED_TRIP_AVERAGES_SQL
 from meterflow.session import fresh_subdir
 from meterflow.streaming import live_reports as L
-from meterflow.streaming.sources import start_trip_ingest, table_stream
+from meterflow.streaming.sources import delivery_stream, start_trip_ingest, table_stream
 
 
 def _trip_file_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,3 +61,15 @@ STREAMING_MONTHLY_TOP_TIP_DAYS_SQL = MONTHLY_TOP_TIP_DAYS_SQL
 def streaming_monthly_top_tip_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each month's five best tip days, kept current while trips stream in."""
     return _live(spark, base_dir, "live_tip_days", L.live_tip_ratio_days, A.top_days_from_ratios)
+
+
+STREAMING_DRIFTED_INGEST_SQL = SCAN_MERGE_SCHEMA_SQL
+
+
+def streaming_drifted_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingests every delivery as it arrives, the drifted July file included, into one
+    table under the declared schema, exactly once."""
+    target, checkpoint = fresh_subdir(spark, "drifted_ingest"), fresh_subdir(spark, "drifted_ingest_checkpoint")
+    deliveries = [tables.table_path(base_dir, name) for name in (tables.TRIPS, tables.LATE_DELIVERY)]
+    start_trip_ingest(delivery_stream(spark, deliveries), target, checkpoint).awaitTermination()
+    return spark.read.parquet(target)

@@ -15,6 +15,8 @@ from meterflow.sources.zones import read_zone_table
 
 TRIPS = "yellow_trips"
 LATE_DELIVERY = "yellow_trips_drift"
+LATE_DELIVERY_MONTH = "2022-07"
+DELIVERY_LOG = "trip_deliveries"
 ZONES = "taxi_zones"
 
 

@@ -48,3 +48,29 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unused folder name below the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it wants it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file rather than a folder; an error if missing."""
+    files, place = _file_system(spark, path)
+    return files.getFileStatus(place).isFile()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below a path; none if it does not exist."""
+    files, place = _file_system(spark, path)
+    if not files.exists(place):
+        return []
+    return [f.getPath().getName() for f in files.listStatus(place) if f.isDirectory()]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds the marker that Spark leaves after a full write."""
+    files, place = _file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(place)

@@ -69,19 +69,20 @@ _WIDENINGS = {
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Projects ``df`` onto ``schema``: matching columns are widened to the
+    """Projects ``df`` onto ``schema``: columns of the same name, whatever its
+    case, are widened to the
     declared type, declared columns the input lacks become NULL, undeclared
     columns are left out. A stored type that would have to be narrowed
     (double to long, say) is an error rather than a silent truncation.
     """
-    present = {f.name: f.dataType for f in df.schema.fields}
+    present = {f.name.lower(): f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
-        stored = present.get(field.name)
+        stored = present.get(field.name.lower())
         if stored is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif stored == field.dataType:
-            cols.append(F.col(field.name))
+            cols.append(F.col(field.name).alias(field.name))
         elif field.dataType in _WIDENINGS.get(stored, ()):
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:

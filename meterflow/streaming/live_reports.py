@@ -16,12 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.plans import analyses as A
+from meterflow.session import is_complete, subfolders
 
 SNAPSHOT_COLUMN = "batch_id"
 
@@ -57,7 +56,7 @@ def start_live_report(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        snapshot = finish(batch).coalesce(1)
+        snapshot = finish(batch).repartition(1)
         snapshot.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{SNAPSHOT_COLUMN}={batch_id}")
 
     writer = (
@@ -75,14 +74,16 @@ def read_latest(spark: SparkSession, target_dir: str, empty: DataFrame | None =
     Before the first batch has stored anything, ``empty`` (a result with the
     report's columns and no rows) is returned when given.
     """
-    try:
-        snapshots = spark.read.parquet(target_dir)
-    except AnalysisException:
-        if empty is None:
-            raise
-        return empty
-    latest = snapshots.select(F.max(SNAPSHOT_COLUMN)).scalar()
-    return snapshots.where(F.col(SNAPSHOT_COLUMN) == latest).drop(SNAPSHOT_COLUMN)
+    prefix = f"{SNAPSHOT_COLUMN}="
+    # A snapshot without its success marker is still being written.
+    batches = [int(n.removeprefix(prefix)) for n in subfolders(spark, target_dir) if n.startswith(prefix)]
+    for batch in sorted(batches, reverse=True):
+        path = f"{target_dir.rstrip('/')}/{prefix}{batch}"
+        if is_complete(spark, path):
+            return spark.read.parquet(path)
+    if empty is None:
+        raise FileNotFoundError(f"no snapshot below {target_dir}")
+    return empty
 
 
 def identity(df: DataFrame) -> DataFrame:

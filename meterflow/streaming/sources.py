@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.schema import TRIP_SCHEMA
+from meterflow.schema import DELIVERY_SCHEMA, TRIP_SCHEMA
+from meterflow.session import is_file
+from meterflow.sources.trips import conform
 
 # Files per micro-batch: a backlog found at start is taken in slices of this
 # many files, so a failed batch repeats a bounded amount of work.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
+# A file source skips files much older than the newest it has seen, and forgets
+# their names. Deliveries may arrive weeks late, so none counts as too old here.
+MAX_FILE_AGE = "36500d"
+
 
 def trip_stream(
     spark: SparkSession,
@@ -22,11 +31,11 @@ def trip_stream(
 ) -> DataFrame:
     """Trip Parquet files arriving in ``source_dir``, read as a stream.
 
-    Files are taken in arrival order; ``file_glob`` selects which file names
+    Files are taken in arrival order, however old they are; ``file_glob`` selects which file names
     belong to the stream and ``max_files_per_trigger`` bounds each batch. The
     schema is declared, never inferred from whatever file lands first.
     """
-    reader = spark.readStream.format("parquet").schema(schema)
+    reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -47,13 +56,22 @@ def table_stream(
     folder with a filter on its own name, so neighbouring tables stay out.
     """
     path = table_path.rstrip("/")
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
+    if is_file(spark, path):
         parent, name = path.rsplit("/", 1)
         return trip_stream(spark, parent, schema, file_glob=name, max_files_per_trigger=max_files_per_trigger)
     return trip_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
 
 
+def delivery_stream(spark: SparkSession, table_paths: Sequence[str], schema: T.StructType = DELIVERY_SCHEMA) -> DataFrame:
+    """Several deliveries as one stream under one declared schema.
+
+    Each delivery is read with the types it stores and then widened, so one with
+    drifted types neither stops the stream nor loses values.
+    """
+    streams = [conform(table_stream(spark, p, spark.read.parquet(p).schema), schema) for p in table_paths]
+    return functools.reduce(DataFrame.unionByName, streams)
+
+
 def start_trip_ingest(stream: DataFrame, target_dir: str, checkpoint_dir: str, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Appends arriving trip rows to a Parquet table, exactly once.
 

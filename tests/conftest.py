@@ -14,7 +14,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("yellow_trips", "yellow_trips_drift", "taxi_zones")
+TABLES = ("yellow_trips", "yellow_trips_drift", "taxi_zones", "trip_deliveries")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
