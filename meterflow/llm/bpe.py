@@ -16,7 +16,7 @@ import functools
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -37,7 +37,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 # How the tokenizer cuts a lower-case word into pieces.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Distinct words remembered per worker, about 200 bytes each.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 1_500_000
 CACHE_PAIRS = 1_000_000
 
 
@@ -48,7 +48,7 @@ def vocabulary_path(path: str | None = None) -> str:
 
 class WordCache:
     """Encodes texts word by word; each distinct word goes to ``encode_words``
-    once while it is remembered. At most CACHE_WORDS words are kept."""
+    once while it is remembered. Beyond CACHE_WORDS, all are forgotten."""
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: dict[str, int]):
         self._encode_words = encode_words
@@ -58,25 +58,43 @@ class WordCache:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, as little-endian 32-bit numbers."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Sequence[str | None], together: int = 100) -> Iterator[bytes]:
+        """The ids of each text; the new words of ``together`` texts are encoded at once."""
+        special, known = self._special, self._known
+        for at in range(0, len(texts), together):
+            split = [self._words(t) for t in texts[at : at + together]]
+            if len(known) > CACHE_WORDS:
+                known.clear()
+            self._learn({w for words in split for w in words if w not in known and w not in special})
+            for words in split:
+                yield b"".join([known.get(w) or special[w] for w in words])
+
+    def _words(self, text: str | None) -> list[str]:
+        """The text between white space, with special tokens as words of their own."""
         if not text:
-            return b""
+            return []
         if self._split_special and self._split_special.search(text):
-            return b"".join(self._special.get(p) or self._plain(p) for p in self._split_special.split(text))
-        return self._plain(text)
-
-    def _plain(self, text: str) -> bytes:
-        words = [w for w in _SPACE.split(text) if w] if _SEPARATORS.search(text) else text.split()
-        known = self._known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            new = list({w for w in words if w not in known})
-        encoded = dict(zip(new, self._encode_words(new), strict=True))
-        out = b"".join([known.get(w) or encoded.get(w, b"") for w in words])
-        if len(known) + len(new) > CACHE_WORDS:
-            known.clear()
-        known.update(encoded if len(new) <= CACHE_WORDS else {})
-        return out
+            parts = self._split_special.split(text)
+            return [w for p in parts for w in ([p] if p in self._special else self._words(p))]
+        return [w for w in _SPACE.split(text) if w] if _SEPARATORS.search(text) else text.split()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encodes new words; those that differ in capitals or a closing mark only
+        share one encoding."""
+        known, parts = self._known, {w: _stem(w) for w in words}
+        new = list({p for both in parts.values() for p in both if p and p not in known})
+        known.update(zip(new, self._encode_words(new), strict=True) if new else ())
+        for word, (stem, mark) in parts.items():
+            known[word] = known[stem] + known[mark] if mark else known[stem]
+
+
+def _stem(word: str) -> tuple[str, str]:
+    """The word in lower case and the mark that closes it, which is a piece of its own."""
+    mark = word[-1] if word[-1] in ".,;:!?" and word[-2:-1].lower().isalpha() else ""
+    stem = word[:-1] if mark else word
+    return stem.lower() if stem.isascii() else stem, mark
 
 
 class WordEncoder:
@@ -96,7 +114,7 @@ class WordEncoder:
             self._made[token] = (rank, *pair)
         self._pairs: dict[tuple[int, int], bool] = {}
         words = WordCache(lambda new: [self._encode_word(w) for w in new], {t["content"]: t["id"] for t in spec["added_tokens"]})
-        self.encode = words.encode
+        self.encode, self.encode_all = words.encode, words.encode_all
         self._pieces: dict[str, bytes] = {}
         self._automaton = ahocorasick.Automaton()
         for text, token in vocab.items():
@@ -218,7 +236,7 @@ def encode_ids(text: Column | str, path: str | None = None) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = encoder(vocabulary_path(path))
         for texts in batches:
-            yield pd.Series([own.encode(t) for t in texts], dtype=object)
+            yield pd.Series(list(own.encode_all(texts.tolist())), dtype=object)
 
     return ids(text)
 

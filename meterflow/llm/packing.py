@@ -97,8 +97,9 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_LENGTH, path: str | N
         own, end = library_encoder(vocabulary_path(path)), np.uint32(SEPARATOR).tobytes()
         for docs in batches:
             rows = []
-            for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist(), strict=True):
-                ids = own.encode(text) + end
+            encoded = own.encode_all(docs["text"].to_pylist())
+            for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoded, strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
