@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from meterflow.llm.batches import in_small_batches
+
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 # Stands for the word end as one character; never part of a byte-level word.
@@ -37,7 +39,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 # How the tokenizer cuts a lower-case word into pieces.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Distinct words remembered per worker, about 200 bytes each.
-CACHE_WORDS = 1_500_000
+CACHE_WORDS = 150_000
 CACHE_PAIRS = 1_000_000
 
 
@@ -48,11 +50,13 @@ def vocabulary_path(path: str | None = None) -> str:
 
 class WordCache:
     """Encodes texts word by word; each distinct word goes to ``encode_words``
-    once while it is remembered. Beyond CACHE_WORDS, all are forgotten."""
+    once while it is remembered. After CACHE_WORDS new words, those that did not come
+    up again since the last time are forgotten."""
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: dict[str, int]):
         self._encode_words = encode_words
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._special = {text: np.uint32(i).tobytes() for text, i in special.items()}
         self._split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
@@ -62,11 +66,12 @@ class WordCache:
 
     def encode_all(self, texts: Sequence[str | None], together: int = 100) -> Iterator[bytes]:
         """The ids of each text; the new words of ``together`` texts are encoded at once."""
-        special, known = self._special, self._known
+        special = self._special
         for at in range(0, len(texts), together):
             split = [self._words(t) for t in texts[at : at + together]]
-            if len(known) > CACHE_WORDS:
-                known.clear()
+            if len(self._known) > CACHE_WORDS:
+                self._older, self._known = self._known, {}
+            known = self._known
             self._learn({w for words in split for w in words if w not in known and w not in special})
             for words in split:
                 yield b"".join([known.get(w) or special[w] for w in words])
@@ -83,7 +88,10 @@ class WordCache:
     def _learn(self, words: set[str]) -> None:
         """Encodes new words; those that differ in capitals or a closing mark only
         share one encoding."""
-        known, parts = self._known, {w: _stem(w) for w in words}
+        known, older = self._known, self._older
+        met = {w for w in words if w in older}
+        known.update((w, older[w]) for w in met)
+        parts = {w: _stem(w) for w in words - met}
         new = list({p for both in parts.values() for p in both if p and p not in known})
         known.update(zip(new, self._encode_words(new), strict=True) if new else ())
         for word, (stem, mark) in parts.items():
@@ -259,5 +267,5 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     One output row per input row: repeated rows and repeated or NULL ids are
     kept, an empty table gives an empty result, and other columns are ignored.
     """
-    encoded = docs.select("doc_id", encode_ids("text", path).alias("ids"))
+    encoded = in_small_batches(docs).select("doc_id", encode_ids("text", path).alias("ids"))
     return encoded.select("doc_id", "ids", decode_ids("ids", path).alias("decoded"))

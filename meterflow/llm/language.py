@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import in_small_batches
 from meterflow.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -212,5 +213,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             parts = [own.predict(texts.iloc[i : i + 500].tolist()) for i in range(0, len(texts), 500)]
             yield pd.DataFrame({"lang": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]})
 
-    kept = docs.drop("lang_pred", "score").withColumn("_language", predict("text"))
+    kept = in_small_batches(docs).drop("lang_pred", "score").withColumn("_language", predict("text"))
     return kept.select("*", F.col("_language.lang").alias("lang_pred"), F.col("_language.score").alias("score")).drop("_language")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import in_small_batches
 from meterflow.llm.components import connected_components
 from meterflow.operators.joins import broadcast_if_small
 
@@ -227,7 +228,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     text is in a class of its own. Repeated rows stay repeated, an empty table gives
     an empty result, and other columns are ignored.
     """
-    rarity = shingle_rarity(docs)
+    rarity = shingle_rarity(in_small_batches(docs))
     rows = text_bands(docs, rarity).checkpoint()
     texts = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
     pairs = candidate_pairs(texts).checkpoint()

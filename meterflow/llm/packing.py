@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import in_small_batches
 from meterflow.llm.bpe import library_encoder, vocabulary_path
 
 SEQUENCE_LENGTH = 2048
@@ -107,7 +108,7 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_LENGTH, path: str | N
             arrays = [pa.array(c, t) for c, t in zip(columns, PIECE_TYPES.values(), strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=list(PIECE_TYPES))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
 def pack_documents(

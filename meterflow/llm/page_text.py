@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import in_small_batches
 from meterflow.llm.url_filter import url_host
 from meterflow.operators.joins import broadcast_if_small
 
@@ -147,6 +148,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for page, path in batches:
             yield pd.Series([main_text(p, w) for p, w in zip(page, path, strict=True)], dtype=object)
 
+    pages = in_small_batches(pages)
     winners = broadcast_if_small(host_paths(pages).checkpoint())
     placed = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(winners, "host", "left")
     return placed.select("page_id", "url", read("html", "path").alias("text"))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import in_small_batches
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
@@ -307,7 +309,7 @@ def personal_spans(text: Column | str, model: RandomField | None = None) -> Colu
 
 def find_personal_data(docs: DataFrame, model: RandomField | None = None) -> DataFrame:
     """``doc_id`` and ``spans`` of every row; whole texts are read."""
-    return docs.select("doc_id", personal_spans("text", model).alias("spans"))
+    return in_small_batches(docs).select("doc_id", personal_spans("text", model).alias("spans"))
 
 
 def _masked(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
@@ -334,7 +336,7 @@ def mask_personal_data(docs: DataFrame, model: RandomField | None = None) -> Dat
             found = find_spans(known, own)
             yield pd.Series([t if t is None else _masked(t, f) for t, f in zip(texts, found, strict=True)], dtype=object)
 
-    masked = docs.withColumn("text", mask("text"))
+    masked = in_small_batches(docs).withColumn("text", mask("text"))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return masked
