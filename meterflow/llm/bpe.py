@@ -40,6 +40,8 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Distinct words remembered per worker, about 200 bytes each.
 CACHE_WORDS = 150_000
+# More of them where encoding a word anew costs more.
+SLOW_CACHE_WORDS = 500_000
 CACHE_PAIRS = 1_000_000
 
 
@@ -50,10 +52,11 @@ def vocabulary_path(path: str | None = None) -> str:
 
 class WordCache:
     """Encodes texts word by word; each distinct word goes to ``encode_words``
-    once while it is remembered. After CACHE_WORDS new words, those that did not come
+    once while it is remembered. After ``size`` new words, those that did not come
     up again since the last time are forgotten."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: dict[str, int]):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: dict[str, int], size: int = CACHE_WORDS):
+        self._size = size
         self._encode_words = encode_words
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -69,7 +72,7 @@ class WordCache:
         special = self._special
         for at in range(0, len(texts), together):
             split = [self._words(t) for t in texts[at : at + together]]
-            if len(self._known) > CACHE_WORDS:
+            if len(self._known) > self._size:
                 self._older, self._known = self._known, {}
             known = self._known
             self._learn({w for words in split for w in words if w not in known and w not in special})
@@ -121,7 +124,7 @@ class WordEncoder:
             self._merge[pair] = (rank, token)
             self._made[token] = (rank, *pair)
         self._pairs: dict[tuple[int, int], bool] = {}
-        words = WordCache(lambda new: [self._encode_word(w) for w in new], {t["content"]: t["id"] for t in spec["added_tokens"]})
+        words = WordCache(lambda new: [self._encode_word(w) for w in new], {t["content"]: t["id"] for t in spec["added_tokens"]}, SLOW_CACHE_WORDS)
         self.encode, self.encode_all = words.encode, words.encode_all
         self._pieces: dict[str, bytes] = {}
         self._automaton = ahocorasick.Automaton()
@@ -197,7 +200,7 @@ class WordEncoder:
         for piece in pieces:
             ids = known.get(piece)
             if ids is None:
-                if len(known) >= CACHE_WORDS:
+                if len(known) >= SLOW_CACHE_WORDS:
                     known.clear()
                 ids = known[piece] = np.array(self.encode_piece(piece), "<u4").tobytes()
             out.append(ids)
