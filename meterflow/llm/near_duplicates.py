@@ -148,14 +148,15 @@ def weighted_samples(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray,
         least = np.minimum.reduceat(value, first, axis=0)
         size = np.diff(first, append=len(row))
         hit, sample = np.nonzero(value == np.repeat(least, size, axis=0))
+        # Shingles with the same random numbers and weight tie. The greatest hash wins, so
+        # that a text draws the same whatever stands around it in its batch.
         found = np.zeros(least.shape, np.uint64)
-        found[np.repeat(np.arange(len(first)), size)[hit], sample] = _mix(
-            shingle[part][hit] + (level[hit, sample].astype(np.int64).astype(np.uint64) << np.uint64(44))
-        )
+        hashes = _mix(shingle[part][hit] + (level[hit, sample].astype(np.int64).astype(np.uint64) << np.uint64(44)))
+        np.maximum.at(found, (np.repeat(np.arange(len(first)), size)[hit], sample), hashes)
         owner = text[part][first]  # a long text goes on in the next block
-        better = least < best[owner]
-        best[owner] = np.where(better, least, best[owner])
-        drawn[owner] = np.where(better, found, drawn[owner])
+        known, before = drawn[owner], best[owner]
+        drawn[owner] = np.where(least < before, found, np.where(least == before, np.maximum(found, known), known))
+        best[owner] = np.minimum(least, before)
     return drawn
 
 

@@ -203,6 +203,17 @@ def test_classes_equal_all_pairs(spark):
     assert rows == dict(enumerate(leader))
 
 
+def test_samples_do_not_depend_on_the_batch():
+    dice = random.Random(3)
+    texts = [" ".join(str(dice.randrange(5000)) for _ in range(n)) for n in (700, 9000, 40, 6000)]
+
+    def drawn(batch: list[str]) -> list[list[int]]:
+        text, shingle, count = near_duplicates.text_shingles(batch)
+        return near_duplicates.weighted_samples(text, shingle, count.astype(float), len(batch)).tolist()
+
+    assert drawn(texts) == [drawn([t])[0] for t in texts]
+
+
 def test_near_duplicates_of_odd_rows(odd_documents):
     rows = near_duplicates.near_duplicate_classes(odd_documents).collect()
     assert len(rows) == 9 and {r.class_id for r in rows} == {1, 2, 3, 4, 5, 6, 7, None}
