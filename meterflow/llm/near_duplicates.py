@@ -3,12 +3,14 @@
 Texts are sets of five-word shingles, weighted by how often they occur in the text
 and, mildly, by how rare they are in the corpus. Improved consistent weighted sampling
 draws the same shingle from two texts with a probability equal to their weighted
-Jaccard similarity. Texts that agree on a band of samples meet in a bucket. Each is
-compared with a leader of the bucket, not with every other text, and linked
-when their exact weighted similarity reaches the threshold. Linked texts form a class.
-
-Every band has its own buckets, and bands pick leaders by different orders, so a
-text meets several others of its group; the links join through them.
+Jaccard similarity. Texts that agree on a band of samples meet in a bucket. They are
+linked when their exact weighted similarity reaches the threshold, and linked texts
+form a class.
+
+Each text is first compared with a leader of each of its buckets, which joins most of
+a group at little cost. Where a bucket still holds several classes, their texts are
+compared with each other in blocks, until any two texts of a bucket are in one class
+or have been found to differ.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.batches import in_small_batches
@@ -40,6 +42,8 @@ _RANDOM_ROWS = 4096
 _BLOCK = 2048
 # Texts handled together in a task.
 _TEXTS = 200
+# The texts of a bucket that are compared with each other at once, and their bytes.
+BLOCK_TEXTS, BLOCK_BYTES = 2000, 2 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -161,7 +165,7 @@ def weighted_samples(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray,
 
 
 def text_bands(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """``doc_id``, ``key`` (equal for equal texts) and ``bands`` of every text."""
+    """``doc_id``, ``key`` (equal for equal texts), ``bytes`` and ``bands`` of every text."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,25 +178,32 @@ def text_bands(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 bands = _mix(bands * np.uint64(0x9E3779B97F4A7C15) + sample)
             has_words = np.bincount(text, minlength=len(values)) > 0
             bands = [b if w else [] for b, w in zip(bands.view(np.int64).tolist(), has_words, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "key", "bands"])
+            columns = [batch["doc_id"], batch["key"], batch["bytes"], pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "bytes", "bands"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("key"), "text").where(F.col("text").isNotNull())
-    return rows.mapInArrow(sketch, "doc_id long, key binary, bands array<long>")
+    size = F.octet_length("text").cast("long").alias("bytes")
+    rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("key"), size, "text").where(F.col("text").isNotNull())
+    return rows.mapInArrow(sketch, "doc_id long, key binary, bytes long, bands array<long>")
 
 
 def text_key():
     return F.unhex(F.md5(F.col("text").cast("binary")))
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys to compare: every text with the leader of each of its
-    buckets. Their number grows with the texts, not with the square of a bucket."""
-    entries = texts.select("key", F.posexplode("bands").alias("band", "bucket"))
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """``bucket``, ``key``, ``bytes`` and the bucket's ``leader`` for every text that
+    shares a bucket, except for the leader itself."""
+    entries = texts.select("key", "bytes", F.posexplode("bands").alias("band", "bucket"))
     order = F.xxhash64("key", F.col("band") % LEADER_ORDERS)
     leaders = entries.groupBy("bucket").agg(F.min_by("key", order).alias("leader"), F.count("*").alias("size"))
-    leaders = leaders.where(F.col("size") > 1).drop("size")
-    pairs = entries.join(leaders, "bucket").where(F.col("key") != F.col("leader"))
-    return pairs.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    members = entries.join(leaders.where(F.col("size") > 1), "bucket").where(F.col("key") != F.col("leader"))
+    return members.select("bucket", "key", "bytes", "leader")
+
+
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys: every text with the leader of each of its buckets. Their
+    number grows with the texts, not with the square of a bucket."""
+    return members.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float = SIMILARITY) -> DataFrame:
@@ -221,6 +232,112 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, thresh
     return both.mapInArrow(compare, "a binary, b binary")
 
 
+def mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes.
+
+    ``asks`` marks those outside of the bucket's largest class: any two texts of
+    different classes include one of them. ``blocks`` and ``ask_blocks`` tell into how
+    many blocks all members and those that ask are to be dealt. The leader, already
+    compared with all others, does not count. Of buckets with the same members one is kept.
+    """
+    named = members.join(classes.withColumnRenamed("node", "key"), "key", "left")
+    named = named.select("bucket", "key", "bytes", F.coalesce("component", "key").alias("class"))
+    sizes = [F.count("*").alias("texts"), F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("key")).alias("mark")]
+    buckets = named.groupBy("bucket", "class").agg(*sizes).groupBy("bucket").agg(
+        F.count("*").alias("classes"),
+        F.max(F.struct("texts", "bytes", "class")).alias("main"),
+        *[F.sum(c).alias(c) for c in ("texts", "bytes")],
+        F.bit_xor("mark").alias("mark"),
+    )
+    blocks = lambda texts, size: F.ceil(F.greatest(texts / BLOCK_TEXTS, size / BLOCK_BYTES, F.lit(1)))
+    buckets = buckets.where(F.col("classes") > 1).dropDuplicates(["texts", "bytes", "mark"]).select(
+        "bucket",
+        F.col("main.class").alias("main"),
+        blocks(F.col("texts"), F.col("bytes")).alias("blocks"),
+        blocks(F.col("texts") - F.col("main.texts"), F.col("bytes") - F.col("main.bytes")).alias("ask_blocks"),
+    )
+    mixed = named.join(broadcast_if_small(buckets.checkpoint()), "bucket")
+    return mixed.withColumn("asks", F.col("class") != F.col("main")).drop("main", "bytes")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("key", "bucket"), F.col(blocks))
+
+
+def within_blocks(mixed: DataFrame) -> DataFrame:
+    """Every member in one block of its bucket."""
+    return mixed.withColumn("ask_block", F.lit(0).cast("long")).withColumn("block", _block("blocks"))
+
+
+def across_blocks(mixed: DataFrame) -> DataFrame:
+    """Every block of those that ask together with every block of all members."""
+    asking = mixed.where("asks").withColumn("ask_block", _block("ask_blocks"))
+    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    asked = mixed.withColumn("block", _block("blocks")).withColumn("asks", F.lit(False))
+    asked = asked.withColumn("ask_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ask_blocks") - 1)))
+    return asking.unionByName(asked)
+
+
+def block_links(blocks: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) that join the classes of each block wherever a text that asks is
+    similar to one of another class."""
+    shared = texts.sparkSession.sparkContext.broadcast(rarity)
+
+    def compare(group: pa.Table) -> pa.Table:
+        keys, n = group["key"].to_pylist(), len(group)
+        parts = [text_shingles(group["text"].slice(at, _TEXTS).to_pylist()) for at in range(0, n, _TEXTS)]
+        text = np.concatenate([part[0] + k * _TEXTS for k, part in enumerate(parts)])
+        names, shingle = np.unique(np.concatenate([part[1] for part in parts]), return_inverse=True)
+        weight = np.concatenate([part[2] for part in parts]) * shared.value[_cell(names)][shingle]
+        total, ends = np.bincount(text, weight, n), np.cumsum(np.bincount(text, minlength=n))
+        own = np.unique(np.array(group["class"].to_pylist(), object), return_inverse=True)[1]
+        asked, links = np.zeros(len(names)), []
+        for x in np.flatnonzero(group["asks"].to_numpy()):
+            # A similarity cannot exceed the ratio of the weights.
+            others = (own != own[x]) & (np.minimum(total, total[x]) >= threshold * np.maximum(total, total[x]))
+            if not others.any():
+                continue
+            mine = slice(ends[x - 1] if x else 0, ends[x])
+            asked[shingle[mine]] = weight[mine]
+            rows = np.flatnonzero(others[text])
+            common = np.bincount(text[rows], np.minimum(weight[rows], asked[shingle[rows]]), n)
+            asked[shingle[mine]] = 0
+            similar = np.flatnonzero(others & (common >= threshold * (total + total[x] - common)))
+            joined, first = np.unique(own[similar], return_index=True)
+            links += [(keys[x], keys[y]) for y in similar[first]]
+            own[np.isin(own, joined)] = own[x]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+    rows = blocks.select("bucket", "ask_block", "block", "key", "class", "asks").join(texts, "key")
+    return rows.groupBy("bucket", "ask_block", "block").applyInArrow(compare, "a binary, b binary")
+
+
+def _texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One ``text`` for each of the keys."""
+    wanted = broadcast_if_small(keys.distinct())
+    found = docs.select(text_key().alias("key"), "text").where(F.col("text").isNotNull()).join(wanted, "key", "left_semi")
+    return found.groupBy("key").agg(F.first("text").alias("text"))
+
+
+def similar_groups(docs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float = SIMILARITY) -> DataFrame:
+    """``node`` and ``component`` of every key that is linked to another one."""
+    members = bucket_members(texts).checkpoint()
+    pairs = leader_pairs(members).checkpoint()
+    found = _texts_of(docs, pairs.select(F.col("a").alias("key")).union(pairs.select("b")))
+    classes = connected_components(similar_pairs(pairs, found, rarity, threshold))
+    # Blocks first merge what they can by themselves; only buckets of several blocks
+    # that still hold several classes then need every block to meet the others.
+    for deal in (within_blocks, across_blocks):
+        mixed = mixed_buckets(members, classes).checkpoint()
+        if mixed.isEmpty():
+            break
+        links = block_links(deal(mixed), _texts_of(docs, mixed.select("key")), rarity, threshold).checkpoint()
+        if not links.isEmpty():
+            classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+        members = members.join(mixed.where("blocks > 1").select("bucket").distinct(), "bucket", "left_semi")
+    return classes
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row of ``docs``.
 
@@ -231,12 +348,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     """
     rarity = shingle_rarity(in_small_batches(docs))
     rows = text_bands(docs, rarity).checkpoint()
-    texts = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
-    pairs = candidate_pairs(texts).checkpoint()
-    wanted = broadcast_if_small(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
-    found = docs.select(text_key().alias("key"), "text").where(F.col("text").isNotNull()).join(wanted, "key", "left_semi")
-    found = found.groupBy("key").agg(F.first("text").alias("text"))
-    members = connected_components(similar_pairs(pairs, found, rarity, threshold))
+    texts = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), *[F.any_value(c).alias(c) for c in ("bytes", "bands")])
+    members = similar_groups(docs, texts, rarity, threshold)
     named = members.join(texts.select(F.col("key").alias("node"), "first_id"), "node")
     names = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
     linked = named.join(names, "component").select(F.col("node").alias("key"), "class_id")

@@ -203,6 +203,34 @@ def test_classes_equal_all_pairs(spark):
     assert rows == dict(enumerate(leader))
 
 
+def test_large_group_of_edited_copies_is_one_class(spark):
+    # Copies differ more from each other than from the text they were made of.
+    dice = random.Random(6)
+    base = [f"w{dice.randrange(10**6)}" for _ in range(200)]
+    texts = [" ".join(base)]
+    for _ in range(2000):
+        copy = list(base)
+        for place in dice.sample(range(200), 3):
+            copy[place] = f"x{dice.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)).collect()
+    assert len(rows) == 2001 and {r.class_id for r in rows} == {0}
+
+
+def test_blocks_bring_all_classes_of_a_bucket_together(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 5)
+    class_of = {bytes([i]): bytes([i if i < 12 else 12]) for i in range(40)}
+    members = spark.createDataFrame([(1, k, 1) for k in class_of], "bucket long, key binary, bytes long")
+    classes = spark.createDataFrame(list(class_of.items()), "node binary, component binary")
+    mixed = near_duplicates.mixed_buckets(members, classes)
+    blocks: dict[tuple, list] = {}
+    for row in near_duplicates.across_blocks(mixed).collect():
+        blocks.setdefault((row.ask_block, row.block), []).append((bytes(row.key), row.asks))
+    met = {frozenset((a, b)) for rows in blocks.values() for a, asks in rows if asks for b, _ in rows}
+    assert len(blocks) == 8 * 3
+    assert all(frozenset((a, b)) in met for a in class_of for b in class_of if class_of[a] != class_of[b])
+
+
 def test_samples_do_not_depend_on_the_batch():
     dice = random.Random(3)
     texts = [" ".join(str(dice.randrange(5000)) for _ in range(n)) for n in (700, 9000, 40, 6000)]
