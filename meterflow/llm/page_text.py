@@ -1,8 +1,8 @@
 """Main text of web pages, by the agreement of a host's pages.
 
-Pages of a host share a template. Every page proposes the innermost container
-that holds nearly all of its running text, named by a path of tags and classes
-without numbers. The host's pages vote on these paths in Spark, and each page is
+Pages of a host share a template. Every page proposes the container of its article,
+found from the one that holds nearly all of its running text and named by a path of
+tags and classes without numbers. The host's pages vote on these paths in Spark, and each page is
 read again from the winning path.
 """
 
@@ -43,7 +43,9 @@ _ASIDE_NAME = re.compile(
     re.IGNORECASE,
 )
 _HEADER_NAME = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
-# The share of a page's text that the proposed container holds at least.
+# Parts of an article, never all of it.
+_PARTS = frozenset("table td ul ol dl blockquote figure details".split())
+# The share of a page's text that the container of the running text holds at least.
 MOST_TEXT = 0.8
 
 
@@ -97,16 +99,30 @@ def _opened(tag: str, attributes: str, parent: tuple[str, str, bool]) -> tuple[s
 
 
 def main_path(page: str) -> str | None:
-    """The innermost container path that holds most of the page's text."""
+    """The path of the container that holds the page's whole article.
+
+    The innermost container with most of the text may lack the title, the lead or the
+    end. An article or main element around it counts as a whole; without one, so does
+    every container around it that has text of its own.
+    """
     sizes: Counter[str] = Counter()
-    for path, text in text_blocks(page):
+    blocks = text_blocks(page)
+    for path, text in blocks:
         while path:
             sizes[path] += len(text)
             path = path.rpartition("/")[0]
     if not sizes:
         return None
     most = MOST_TEXT * max(sizes.values())
-    return max((p for p, size in sizes.items() if size >= most), key=lambda p: (p.count("/"), sizes[p], p))
+    path = max((p for p, size in sizes.items() if size >= most), key=lambda p: (p.count("/"), sizes[p], p))
+    steps = path.split("/")
+    tags = [step.partition(".")[0] for step in steps]
+    for whole in ("article", "main"):
+        if whole in tags:
+            return "/".join(steps[: tags.index(whole) + 1])
+    own_text = {p for p, _ in blocks}
+    around = ["/".join(steps[:k]) for k in range(2, len(steps) + 1) if tags[k - 1] not in _PARTS]
+    return next((p for p in around if p in own_text), around[-1] if around else None)
 
 
 def main_text(page: str | None, path: str | None) -> str:

@@ -29,6 +29,13 @@ def test_hosts_agree_on_a_container(spark):
     assert {r.page_id: r.text for r in got.collect()}[9] == "short"
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+@pytest.mark.parametrize("inner", ["div", "ul", "blockquote"])
+def test_title_and_lead_belong_to_the_article(outer, inner):
+    page = f"<body><{outer} class='post'><h1>Title</h1><p>Lead</p><{inner} class='body'><p>{'much text ' * 20}</p></{inner}></{outer}><div><p>teaser</p></div></body>"
+    assert page_text.main_text(page, page_text.main_path(page)).split("\n") == ["Title", "Lead", ("much text " * 20).strip()]
+
+
 @pytest.mark.parametrize(
     "url, host, path, rule, verdict",
     [
