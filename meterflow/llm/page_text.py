@@ -36,13 +36,20 @@ _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th thead tbod
 _SPACED = frozenset(["br", "img", "wbr"])
 # Containers that never hold the article; a header may, inside of it.
 _ASIDE = frozenset("nav footer aside form dialog".split())
+_ASIDE_WORDS = (
+    "(?:ads?|adverts?|advertisement|promo|promotion|sponsor(?:ed)?|sidebar|menu|nav|navbar|navigation|footer"
+    "|cookies?|consent|notices?|banner|comments?|replies|disqus|share|sharing|social|related|recommended|subscribe|newsletter|popup|modal"
+    "|breadcrumbs?|widget|search|login|pagination|contentinfo|complementary)"
+)
+_PLACE = "(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|post|entry|article)[_-])?"
+# Whole names only: "has-sidebar" or "comments-open" tell of the page, not of the element.
 _ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|promo|promotion|sponsor(?:ed)?|sidebar|menu|nav|navbar|navigation|footer"
-    r"|cookies?|consent|notices?|banner|comments?|replies|disqus|share|sharing|social|related|recommended|subscribe|newsletter|popup|modal"
-    r"|breadcrumbs?|widget|search|login|pagination|contentinfo|complementary)(?:$|[\s_-])",
+    rf"(?<!\S){_PLACE}{_ASIDE_WORDS}(?:[_-](?:{_ASIDE_WORDS}|\d+|area|bar|block|box|buttons|form|links|list|posts|section|slot|unit))*(?!\S)",
     re.IGNORECASE,
 )
-_HEADER_NAME = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
+_HEADER_NAME = re.compile(r"(?<!\S)(?:(?:site|page|main|top|global)[_-])?(?:header|masthead)(?!\S)", re.IGNORECASE)
+# Elements that hold the article whatever they are called.
+_NEVER_ASIDE = frozenset("body main article".split())
 # Parts of an article, never all of it.
 _PARTS = frozenset("table td ul ol dl blockquote figure details".split())
 # The share of a page's text that the container of the running text holds at least.
@@ -91,8 +98,10 @@ def _opened(tag: str, attributes: str, parent: tuple[str, str, bool]) -> tuple[s
     names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)}
     label = " ".join(names.values())
     inside = "article" in parent[1] or "main" in parent[1]
+    if tag in _NEVER_ASIDE:
+        label = ""
     aside = parent[2] or tag in _ASIDE or bool(_ASIDE_NAME.search(label))
-    if tag != "body" and not inside:
+    if not inside:
         aside = aside or tag == "header" or bool(_HEADER_NAME.search(label))
     classes = re.sub(r"\d+", "", names.get("class", "")).split()
     return tag, f"{parent[1]}/{'.'.join([tag, *sorted(classes)[:3]])}", aside

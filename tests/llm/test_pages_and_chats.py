@@ -36,6 +36,12 @@ def test_title_and_lead_belong_to_the_article(outer, inner):
     assert page_text.main_text(page, page_text.main_path(page)).split("\n") == ["Title", "Lead", ("much text " * 20).strip()]
 
 
+@pytest.mark.parametrize("tag", ["body class='has-sidebar'", "div class='content no-sidebar'", "article class='post category-social comments-open'", "main id='search'"])
+def test_names_that_tell_of_the_page_hide_no_article(tag):
+    page = f"<{tag}><p>text</p><div class='left-sidebar'>side</div><div class='cookie-notice'>we use</div></{tag.split()[0]}>"
+    assert page_text.main_text(page, None) == "text"
+
+
 @pytest.mark.parametrize(
     "url, host, path, rule, verdict",
     [
