@@ -22,10 +22,12 @@ from meterflow.llm.batches import in_small_batches
 from meterflow.llm.url_filter import url_host
 from meterflow.operators.joins import broadcast_if_small
 
-# Comments, elements whose content is not text, and tags.
+# Comments, elements whose content is not text, and tags. A head is read like the rest:
+# all it may hold is skipped by itself, and its end tag may be left out.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|head|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b[^>]*/>"
+    r"|<(script|style|noscript|template|iframe|svg|title|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-zA-Z][^>]*>",
     re.DOTALL | re.IGNORECASE,

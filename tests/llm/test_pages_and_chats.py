@@ -42,6 +42,11 @@ def test_names_that_tell_of_the_page_hide_no_article(tag):
     assert page_text.main_text(page, None) == "text"
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title><body>", "<head><meta charset='utf-8'><title>T</title>", "<head></head><body><svg class='x'/>"])
+def test_unclosed_head_and_empty_drawing_hide_no_text(start):
+    assert page_text.main_text(f"<html>{start}<p>text</p></html>", None) == "text"
+
+
 @pytest.mark.parametrize(
     "url, host, path, rule, verdict",
     [
