@@ -16,7 +16,8 @@ import functools
 import json
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import ahocorasick
 import numpy as np
@@ -39,7 +40,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 # How the tokenizer cuts a lower-case word into pieces.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Distinct words remembered per worker, about 200 bytes each.
-CACHE_WORDS = 150_000
+CACHE_WORDS = 300_000
 # More of them where encoding a word anew costs more.
 SLOW_CACHE_WORDS = 500_000
 CACHE_PAIRS = 1_000_000
@@ -50,34 +51,47 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+class Remembered(dict):
+    """A dictionary that makes a missing value, or takes it from its predecessor."""
+
+    def __init__(self, make: Callable[[str], bytes], start: dict[str, bytes], older: Mapping[str, bytes]):
+        super().__init__(start)
+        self._make, self._older = make, older
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self._older.get(key) or self._make(key)
+        return value
+
+
 class WordCache:
-    """Encodes texts word by word; each distinct word goes to ``encode_words``
-    once while it is remembered. After ``size`` new words, those that did not come
-    up again since the last time are forgotten."""
+    """Encodes texts word by word with a tokenizer's own cut into pieces.
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: dict[str, int], size: int = CACHE_WORDS):
+    Each distinct word is cut once while it is remembered, and each distinct piece,
+    which words share whatever their capitals and closing marks, goes to
+    ``encode_piece`` once. After ``size`` new words, those that did not come up
+    again since the last time are forgotten.
+    """
+
+    def __init__(self, own: Tokenizer, encode_piece: Callable[[str], Iterable[int]], size: int = CACHE_WORDS):
+        self._own = own
         self._size = size
-        self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        special = {t.content: i for i, t in own.get_added_tokens_decoder().items()}
         self._special = {text: np.uint32(i).tobytes() for text, i in special.items()}
         self._split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self._known = Remembered(self._encode_word, self._special, {})
+        self._encode_piece = functools.lru_cache(size)(lambda piece: array("I", encode_piece(piece)).tobytes())
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, as little-endian 32-bit numbers."""
         return next(self.encode_all([text]))
 
-    def encode_all(self, texts: Sequence[str | None], together: int = 100) -> Iterator[bytes]:
-        """The ids of each text; the new words of ``together`` texts are encoded at once."""
-        special = self._special
-        for at in range(0, len(texts), together):
-            split = [self._words(t) for t in texts[at : at + together]]
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text."""
+        for text in texts:
             if len(self._known) > self._size:
-                self._older, self._known = self._known, {}
-            known = self._known
-            self._learn({w for words in split for w in words if w not in known and w not in special})
-            for words in split:
-                yield b"".join([known.get(w) or special[w] for w in words])
+                # A plain copy, which does not hold on to its own predecessor.
+                self._known = Remembered(self._encode_word, self._special, dict(self._known))
+            yield b"".join(map(self._known.__getitem__, self._words(text)))
 
     def _words(self, text: str | None) -> list[str]:
         """The text between white space, with special tokens as words of their own."""
@@ -88,24 +102,14 @@ class WordCache:
             return [w for p in parts for w in ([p] if p in self._special else self._words(p))]
         return [w for w in _SPACE.split(text) if w] if _SEPARATORS.search(text) else text.split()
 
-    def _learn(self, words: set[str]) -> None:
-        """Encodes new words; those that differ in capitals or a closing mark only
-        share one encoding."""
-        known, older = self._known, self._older
-        met = {w for w in words if w in older}
-        known.update((w, older[w]) for w in met)
-        parts = {w: _stem(w) for w in words - met}
-        new = list({p for both in parts.values() for p in both if p and p not in known})
-        known.update(zip(new, self._encode_words(new), strict=True) if new else ())
-        for word, (stem, mark) in parts.items():
-            known[word] = known[stem] + known[mark] if mark else known[stem]
-
-
-def _stem(word: str) -> tuple[str, str]:
-    """The word in lower case and the mark that closes it, which is a piece of its own."""
-    mark = word[-1] if word[-1] in ".,;:!?" and word[-2:-1].lower().isalpha() else ""
-    stem = word[:-1] if mark else word
-    return stem.lower() if stem.isascii() else stem, mark
+    def _encode_word(self, word: str) -> bytes:
+        if not word.isascii() or not word.isprintable():
+            pieces = [p for p, _ in self._own.pre_tokenizer.pre_tokenize_str(self._own.normalizer.normalize_str(word))]
+        elif word.isalpha():
+            return self._encode_piece(word.lower())
+        else:
+            pieces = _PIECES.findall(word.lower())  # printable ASCII stands for itself
+        return b"".join(map(self._encode_piece, pieces))
 
 
 class WordEncoder:
@@ -114,7 +118,6 @@ class WordEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self._tokenizer = Tokenizer.from_file(path)
         vocab = spec["model"]["vocab"]
         self.strings = {i: s for s, i in vocab.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self._merge: dict[tuple[int, int], tuple[int, int]] = {}
@@ -124,9 +127,8 @@ class WordEncoder:
             self._merge[pair] = (rank, token)
             self._made[token] = (rank, *pair)
         self._pairs: dict[tuple[int, int], bool] = {}
-        words = WordCache(lambda new: [self._encode_word(w) for w in new], {t["content"]: t["id"] for t in spec["added_tokens"]}, SLOW_CACHE_WORDS)
+        words = WordCache(Tokenizer.from_file(path), self.encode_piece, SLOW_CACHE_WORDS)
         self.encode, self.encode_all = words.encode, words.encode_all
-        self._pieces: dict[str, bytes] = {}
         self._automaton = ahocorasick.Automaton()
         for text, token in vocab.items():
             if self._forms(token):
@@ -189,23 +191,6 @@ class WordEncoder:
         ids.reverse()
         return ids
 
-    def _encode_word(self, word: str) -> bytes:
-        """The ids of a text without white space, as little-endian 32-bit numbers."""
-        if word.isascii() and word.isprintable():
-            pieces = _PIECES.findall(word.lower())  # printable ASCII stands for itself
-        else:
-            own = self._tokenizer
-            pieces = [p for p, _ in own.pre_tokenizer.pre_tokenize_str(own.normalizer.normalize_str(word))]
-        known, out = self._pieces, []
-        for piece in pieces:
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) >= SLOW_CACHE_WORDS:
-                    known.clear()
-                ids = known[piece] = np.array(self.encode_piece(piece), "<u4").tobytes()
-            out.append(ids)
-        return b"".join(out)
-
     def decode(self, ids: bytes) -> str:
         """The text of the ids: token strings, word ends included, joined by blanks."""
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -213,21 +198,10 @@ class WordEncoder:
 
 @functools.cache
 def library_encoder(path: str) -> WordCache:
-    """The tokenizers library behind the same word cache: faster on rare words."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """The tokenizers library's merges behind the same word cache: faster on rare words."""
     own = Tokenizer.from_file(path)
-    own.no_truncation()
-    own.no_padding()
-    special = {t.content: i for i, t in own.get_added_tokens_decoder().items()}
-    mark, mark_id = next(iter(special.items()))
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        # One call for many words, with a special token between them to cut at.
-        ids = np.array(own.encode(mark.join(words), add_special_tokens=False).ids, "<u4")
-        data, marks = ids.tobytes(), (4 * np.flatnonzero(ids == mark_id)).tolist()
-        return [data[i:j] for i, j in zip([0, *(m + 4 for m in marks)], [*marks, len(data)], strict=True)]
-
-    return WordCache(encode_words, special)
+    merge = own.model.tokenize
+    return WordCache(own, lambda piece: [token.id for token in merge(piece)])
 
 
 @functools.cache

@@ -2,7 +2,7 @@
 
 Documents end with a separator token and are cut only when they are longer than
 a sequence. The pieces are dealt evenly over tasks of a bounded number of
-documents; each task packs its pieces in order of falling length into the
+pieces; each task packs its pieces in order of falling length into the
 tightest open sequence, found in a segment tree over the remaining room. Tasks
 hold lengths only, never texts or ids, and waste at most a few sequences each.
 """
@@ -23,8 +23,8 @@ from meterflow.llm.bpe import library_encoder, vocabulary_path
 
 SEQUENCE_LENGTH = 2048
 SEPARATOR = 0
-# Documents that one task packs together, about 100 bytes each.
-DOCUMENTS_PER_TASK = 50_000
+# Pieces that one task packs together at most, about 100 bytes each.
+PIECES_PER_TASK = 100_000
 
 PIECE_TYPES = {
     "doc_id": pa.int64(),
@@ -115,7 +115,7 @@ def pack_documents(
     docs: DataFrame,
     capacity: int = SEQUENCE_LENGTH,
     path: str | None = None,
-    documents_per_task: int = DOCUMENTS_PER_TASK,
+    pieces_per_task: int = PIECES_PER_TASK,
 ) -> DataFrame:
     """Every document's pieces with their sequence and their place in it.
 
@@ -135,6 +135,8 @@ def pack_documents(
             .to_batches()
         )
 
-    tasks = -(-max(docs.select(F.lit(1)).count(), 1) // documents_per_task)
+    # A text has no more tokens than bytes, which bounds its pieces before it is encoded.
+    most = F.ceil((F.coalesce(F.octet_length("text"), F.lit(0)) + 1) / capacity)
+    tasks = -(-(docs.agg(F.sum(most)).first()[0] or 1) // pieces_per_task)
     pieces = token_pieces(docs, capacity, path)
     return pieces.repartition(tasks).mapInArrow(pack, PACKED_SCHEMA)

@@ -32,6 +32,9 @@ def test_encoding_equals_the_library():
     letters = "aaabcdeinthor nst's't́éÉΣςİßΑ1²½_-!?.\x1c\x1f\x85\xa0 漢字🎉\n\t"
     texts = ["".join(dice.choice(letters) for _ in range(dice.randint(0, 30))) for _ in range(3000)]
     texts += ["", "a<|endoftext|>b", "x" * 5000, "The the THE the. The, the!"]
+    # Special tokens are only those in their own case, whatever came before them.
+    marks = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "<|startoftext|>", " ", "a", "B.", "!", "é"]
+    texts += ["".join(dice.choice(marks) for _ in range(dice.randint(0, 9))) for _ in range(2000)]
     for text, ids in zip(texts, own.encode_all(texts), strict=True):
         expected = other.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == expected, text
@@ -61,7 +64,7 @@ def test_packing_is_gapless_and_tight():
 
 
 def test_pieces_cover_every_document(odd_documents):
-    rows = packing.pack_documents(odd_documents, documents_per_task=3).collect()
+    rows = packing.pack_documents(odd_documents, pieces_per_task=20).collect()
     own = Tokenizer.from_file(vocabulary_path())
     text = odd_documents.where("doc_id = 7").first().text
     ids = np.array([*own.encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes()
