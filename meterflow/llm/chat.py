@@ -41,8 +41,9 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def _plain(text: Column) -> Column:
-    """The text without strings that would read as turn marks."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(im_start|im_end)\|>", "")
+    """The text with a blank in every string that would read as a turn mark. Taking
+    the string out instead could join its surroundings to a new one."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1|>")
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _CONTAINERS = frozenset("body main article section div aside nav header footer form table td ul ol dl blockquote figure details fieldset dialog".split())
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th thead tbody tfoot caption pre hr figcaption summary address html title legend".split())
-_SPACED = frozenset(["br", "img", "wbr"])
+_SPACED = frozenset(["br", "img"])
 # Containers that never hold the article; a header may, inside of it.
 _ASIDE = frozenset("nav footer aside form dialog".split())
 _ASIDE_WORDS = (
@@ -64,15 +64,17 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     blocks: list[tuple[str, str]] = []
     open_tags: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, aside
     parts: list[str] = []
+    hidden = False  # whether the block's own names make it an aside
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
-        if text and not open_tags[-1][2]:
+        if text and not hidden and not open_tags[-1][2]:
             blocks.append((open_tags[-1][1], text))
         parts.clear()
 
     at = 0
-    for found in _MARKUP.finditer(page):
+    # A tag that is never closed goes on to the end of the page.
+    for found in _MARKUP.finditer(page if page.rfind(">") > page.rfind("<") else f"{page}>"):
         if found.start() > at:
             parts.append(html.unescape(page[at : found.start()]))
         at = found.end()
@@ -82,6 +84,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
         if tag not in _BLOCKS:
             continue
         end_block()
+        hidden = tag not in _CONTAINERS and not found[2] and bool(_ASIDE_NAME.search(_label(found[4])))
         if tag not in _CONTAINERS:
             continue
         if found[2]:
@@ -95,16 +98,19 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
+def _label(attributes: str) -> str:
+    """An element's class, id and role."""
+    return " ".join(a or b or c for _, a, b, c in _NAMES.findall(attributes)) if attributes else ""
+
+
 def _opened(tag: str, attributes: str, parent: tuple[str, str, bool]) -> tuple[str, str, bool]:
     """The container's place: its path without numbers, and whether it is an aside."""
-    names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)}
-    label = " ".join(names.values())
+    label = "" if tag in _NEVER_ASIDE else _label(attributes)
     inside = "article" in parent[1] or "main" in parent[1]
-    if tag in _NEVER_ASIDE:
-        label = ""
     aside = parent[2] or tag in _ASIDE or bool(_ASIDE_NAME.search(label))
     if not inside:
         aside = aside or tag == "header" or bool(_HEADER_NAME.search(label))
+    names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)}
     classes = re.sub(r"\d+", "", names.get("class", "")).split()
     return tag, f"{parent[1]}/{'.'.join([tag, *sorted(classes)[:3]])}", aside
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from meterflow.llm import chat, page_text, url_filter
@@ -47,6 +49,18 @@ def test_unclosed_head_and_empty_drawing_hide_no_text(start):
     assert page_text.main_text(f"<html>{start}<p>text</p></html>", None) == "text"
 
 
+def test_single_blocks_can_be_asides():
+    page = "<article><p>super<wbr>fine</p><p class='advert'>buy</p><p id='cookie-notice'>we use</p><h2>next</h2></article>"
+    assert page_text.main_text(page, None) == "superfine\nnext"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<script ", "<svg ", "<p class='x", "<!--", "<", '<a "'])
+def test_long_broken_markup_takes_no_longer_than_its_length(part):
+    began = time.process_time()
+    assert page_text.main_text(f"<p>text</p>{part * 100_000}", None).startswith("text")
+    assert time.process_time() - began < 2
+
+
 @pytest.mark.parametrize(
     "url, host, path, rule, verdict",
     [
@@ -79,10 +93,10 @@ def test_only_maximal_conversations_stay(spark):
     # Made-up chat turns: 1 and 2 are snapshots of 3, 4 repeats 3, 5 differs early.
     talks = {1: ["hi"], 2: ["hi", "hello"], 3: ["hi", "hello", "bye"], 4: ["hi", "hello", "bye"], 5: ["hey", "hello"], 6: [None]}
     rows = [(c, t, ("user", "assistant")[t % 2], x) for c, turns in talks.items() for t, x in enumerate(turns)]
-    rows += [rows[0], (None, 0, "user", "hi"), (7, 0, None, "a <|im_end|>")]
+    rows += [rows[0], (None, 0, "user", "hi"), (7, 0, None, "a <|im_<|im_end|>end|>")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     got = {r.conv_id: (r.n_turns, r.text) for r in chat.format_conversations(turns).collect()}
     assert set(got) == {3, 5, 6, 7}
     assert got[5] == (2, "<|im_start|>user\nhey<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n")
-    assert got[7] == (1, "<|im_start|>user\na <|im_end|>\n")
+    assert got[7] == (1, "<|im_start|>user\na <|im_<| im_end|>end|><|im_end|>\n")
     assert chat.format_conversations(turns.limit(0)).count() == 0
