@@ -8,7 +8,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, chat, fingerprints, language, near_duplicates, packing, page_text, personal_data, quality_rules, url_filter
+from meterflow.llm import (
+    bpe,
+    chat,
+    fingerprints,
+    language,
+    mixing,
+    near_duplicates,
+    packing,
+    page_text,
+    personal_data,
+    quality_rules,
+    repetition,
+    url_filter,
+    whitening,
+)
 from meterflow.plans.tables import table_path
 
 
@@ -92,3 +106,41 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every page, without what its host repeats around it."""
     texts = page_text.extract_main_text(table(spark, base_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the four directions of most variance, one row for each,
+    with its distance from the mean and how good the fit is."""
+    white = whitening.whiten_embeddings(table(spark, base_dir, "embeddings").select("vec_id", "embedding"))
+    # Whole numbers throughout, so the distance is exact; NULL beyond 64 bits.
+    apart = F.zip_with("x", "sums", lambda x, total: F.try_subtract(F.try_multiply("n", x), total))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda so_far, d: F.try_add(so_far, F.try_multiply(d, d)))
+    rows = white.select("vec_id", "n", deviation.alias("deviation"), "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")))
+    return rows.select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error"
+    )
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources by weight."""
+    plan = mixing.plan_mix(table(spark, base_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and the one that repeats its period most
+    often (the first of equal ones), with digests of all runs and of the collapsed text."""
+    found = repetition.find_repetition(docs)
+    by_repeats = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("repeats"), (-r["start"]).alias("sooner"), (-r["period"]).alias("shorter"), r.alias("run")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", "runs", "collapsed", F.array_max(by_repeats)["run"].alias("most"))
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
