@@ -16,6 +16,8 @@ import functools
 import json
 import os
 import re
+import string
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
@@ -39,10 +41,14 @@ _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 # How the tokenizer cuts a lower-case word into pieces.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-# Distinct words remembered per worker, about 200 bytes each.
-CACHE_WORDS = 300_000
-# More of them where encoding a word anew costs more.
-SLOW_CACHE_WORDS = 500_000
+# Byte-level tokenizers write bytes that do not print as the characters from 256 on.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
+# Distinct words remembered per worker, about 200 bytes each, and their parts.
+CACHE_WORDS = 500_000
+CACHE_PARTS = 50_000
+# More parts where encoding them anew costs more.
+SLOW_CACHE_PARTS = 500_000
 CACHE_PAIRS = 1_000_000
 
 
@@ -66,20 +72,20 @@ class Remembered(dict):
 class WordCache:
     """Encodes texts word by word with a tokenizer's own cut into pieces.
 
-    Each distinct word is cut once while it is remembered, and each distinct piece,
-    which words share whatever their capitals and closing marks, goes to
-    ``encode_piece`` once. After ``size`` new words, those that did not come up
+    Each distinct word is looked at once while it is remembered. Words that differ in
+    capitals or closing marks only share their parts, whose pieces go to
+    ``encode_piece``. After ``size`` new words, those that did not come up
     again since the last time are forgotten.
     """
 
-    def __init__(self, own: Tokenizer, encode_piece: Callable[[str], Iterable[int]], size: int = CACHE_WORDS):
+    def __init__(self, own: Tokenizer, encode_piece: Callable[[str], bytes], size: int = CACHE_WORDS, parts: int = CACHE_PARTS):
         self._own = own
         self._size = size
         special = {t.content: i for i, t in own.get_added_tokens_decoder().items()}
         self._special = {text: np.uint32(i).tobytes() for text, i in special.items()}
         self._split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self._known = Remembered(self._encode_word, self._special, {})
-        self._encode_piece = functools.lru_cache(size)(lambda piece: array("I", encode_piece(piece)).tobytes())
+        self._encode_part = functools.lru_cache(parts)(lambda part: b"".join(map(encode_piece, self._cut(part))))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, as little-endian 32-bit numbers."""
@@ -103,13 +109,22 @@ class WordCache:
         return [w for w in _SPACE.split(text) if w] if _SEPARATORS.search(text) else text.split()
 
     def _encode_word(self, word: str) -> bytes:
-        if not word.isascii() or not word.isprintable():
-            pieces = [p for p, _ in self._own.pre_tokenizer.pre_tokenize_str(self._own.normalizer.normalize_str(word))]
-        elif word.isalpha():
-            return self._encode_piece(word.lower())
-        else:
-            pieces = _PIECES.findall(word.lower())  # printable ASCII stands for itself
-        return b"".join(map(self._encode_piece, pieces))
+        stem = word.rstrip(string.punctuation)
+        if not stem[-1:].lower()[-1:].isalnum():
+            stem = word  # the marks may belong to a piece with what comes before them
+        part = self._encode_part(stem.lower() if stem.isascii() else stem)
+        return part if stem is word else part + self._encode_part(word[len(stem) :])
+
+    def _cut(self, part: str) -> list[str]:
+        """The byte-level pieces of a text without white space."""
+        # Printable ASCII stands for itself, and letters are one piece.
+        if part.isascii() and part.isprintable():
+            return [part.lower()] if part.isalpha() else _PIECES.findall(part.lower())
+        lower = unicodedata.normalize("NFC", part).lower()
+        # Only a capital sigma becomes lower case by its place.
+        if lower.isalpha() and "Σ" not in part:
+            return [lower.encode().decode("latin-1").translate(_BYTE_SYMBOLS)]
+        return [p for p, _ in self._own.pre_tokenizer.pre_tokenize_str(self._own.normalizer.normalize_str(part))]
 
 
 class WordEncoder:
@@ -127,7 +142,7 @@ class WordEncoder:
             self._merge[pair] = (rank, token)
             self._made[token] = (rank, *pair)
         self._pairs: dict[tuple[int, int], bool] = {}
-        words = WordCache(Tokenizer.from_file(path), self.encode_piece, SLOW_CACHE_WORDS)
+        words = WordCache(Tokenizer.from_file(path), self.encode_piece, parts=SLOW_CACHE_PARTS)
         self.encode, self.encode_all = words.encode, words.encode_all
         self._automaton = ahocorasick.Automaton()
         for text, token in vocab.items():
@@ -174,7 +189,7 @@ class WordEncoder:
             known = self._pairs[left, right] = self._stays_apart(left, right, len(self._merge))
         return known
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> bytes:
         """The ids of one byte-level piece, from its last tokens per prefix."""
         n = len(piece) + 1
         last, came_from = [-1] * (n + 1), [0] * (n + 1)
@@ -189,7 +204,7 @@ class WordEncoder:
             ids.append(last[n])
             n = came_from[n]
         ids.reverse()
-        return ids
+        return array("I", ids).tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids: token strings, word ends included, joined by blanks."""
@@ -201,7 +216,7 @@ def library_encoder(path: str) -> WordCache:
     """The tokenizers library's merges behind the same word cache: faster on rare words."""
     own = Tokenizer.from_file(path)
     merge = own.model.tokenize
-    return WordCache(own, lambda piece: [token.id for token in merge(piece)])
+    return WordCache(own, lambda piece: array("I", [token.id for token in merge(piece)]).tobytes())
 
 
 @functools.cache

@@ -110,10 +110,11 @@ class SortedCover:
         """The number of equal words from two places of the cover each."""
         a, b = self._rank[self._row[left]], self._rank[self._row[right]]
         low, high = np.minimum(a, b) - 1, np.maximum(a, b) - 1
-        level = np.frexp(np.maximum(high - low, 1))[1] - 1
+        level = np.frexp(high - low)[1] - 1
         out = np.zeros(len(left), np.int64)
-        for k in np.unique(level):
-            at = (level == k) & (low >= 0)
+        inside = low >= 0  # nothing matches from the end on
+        for k in np.unique(level[inside]):
+            at = inside & (level == k)
             out[at] = np.minimum(self._least[k][low[at]], self._least[k][high[at] - (1 << k)])
         return out
 
