@@ -38,17 +38,17 @@ _END = "\n"
 # Unicode white space; the separators \x1c to \x1f, which str.split() also takes,
 # are ordinary characters to the tokenizer.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 # How the tokenizer cuts a lower-case word into pieces.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Byte-level tokenizers write bytes that do not print as the characters from 256 on.
 _UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
 # Distinct words remembered per worker, about 200 bytes each, and their parts.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 800_000
 CACHE_PARTS = 50_000
 # More parts where encoding them anew costs more.
-SLOW_CACHE_PARTS = 500_000
+SLOW_CACHE_PARTS = 400_000
 CACHE_PAIRS = 1_000_000
 
 
@@ -83,7 +83,7 @@ class WordCache:
         self._size = size
         special = {t.content: i for i, t in own.get_added_tokens_decoder().items()}
         self._special = {text: np.uint32(i).tobytes() for text, i in special.items()}
-        self._split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self._split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
         self._known = Remembered(self._encode_word, self._special, {})
         self._encode_part = functools.lru_cache(parts)(lambda part: b"".join(map(encode_piece, self._cut(part))))
 
@@ -103,12 +103,14 @@ class WordCache:
         """The text between white space, with special tokens as words of their own."""
         if not text:
             return []
-        if self._split_special and self._split_special.search(text):
+        if any(mark in text for mark in self._special):
             parts = self._split_special.split(text)
             return [w for p in parts for w in ([p] if p in self._special else self._words(p))]
-        return [w for w in _SPACE.split(text) if w] if _SEPARATORS.search(text) else text.split()
+        return [w for w in _SPACE.split(text) if w] if any(c in text for c in _SEPARATORS) else text.split()
 
     def _encode_word(self, word: str) -> bytes:
+        if word.isalpha():
+            return self._encode_part(word.lower() if word.isascii() else word)
         stem = word.rstrip(string.punctuation)
         if not stem[-1:].lower()[-1:].isalnum():
             stem = word  # the marks may belong to a piece with what comes before them

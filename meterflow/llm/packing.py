@@ -135,8 +135,6 @@ def pack_documents(
             .to_batches()
         )
 
-    # A text has no more tokens than bytes, which bounds its pieces before it is encoded.
-    most = F.ceil((F.coalesce(F.octet_length("text"), F.lit(0)) + 1) / capacity)
-    tasks = -(-(docs.agg(F.sum(most)).first()[0] or 1) // pieces_per_task)
-    pieces = token_pieces(docs, capacity, path)
+    pieces = token_pieces(docs, capacity, path).checkpoint()
+    tasks = -(-max(pieces.count(), 1) // pieces_per_task)
     return pieces.repartition(tasks).mapInArrow(pack, PACKED_SCHEMA)
