@@ -7,7 +7,7 @@
 or, on one machine, ``python -m meterflow.cli top_tip_trips ...``.
 
 ``{month}`` in ``--trips`` is replaced by each requested month (``2022-01``
-to ``2022-06`` unless ``--months`` says otherwise).
+to ``2022-06`` unless ``--months`` says otherwise), and the report covers those months.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--zones", required=True, help="zone lookup CSV with a header")
     parser.add_argument("--out", required=True, help="folder that receives <report>/")
     parser.add_argument("--months", nargs="*", default=list(HALF_YEAR_MONTHS))
+    parser.add_argument("--month", type=int, help="month of the highest tips (top_tip_trips), 1 to 12")
     parser.add_argument("--overwrite", action="store_true", help="replace an earlier saved result")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the saved result")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="also print the first N saved rows")
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"meterflow-{args.report}")
     mode = "overwrite" if args.overwrite else "errorifexists"
     began = time.monotonic()
-    saved = run_report(spark, args.report, args.trips, args.zones, args.out, args.months, mode, args.format)
+    saved = run_report(spark, args.report, args.trips, args.zones, args.out, args.months, mode, args.format, args.month)
     seconds = time.monotonic() - began
     print(f"{args.report}: {saved.count()} rows saved under {args.out} in {seconds:.1f} s")
     if args.show > 0:

@@ -86,3 +86,8 @@ def floor_bucket(days: Column | str, width: int) -> Column:
     if width <= 0:
         raise ValueError("bucket width must be positive")
     return F.floor(_col(days) / F.lit(width))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from one wall-clock time to another, fractions dropped."""
+    return (_col(end) - _col(start)).cast("interval second").cast("bigint")

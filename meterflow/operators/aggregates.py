@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import safe_divide
@@ -91,3 +91,24 @@ def time_extent(
 ) -> DataFrame:
     """First and last observed timestamp of each group."""
     return df.groupBy(*keys).agg(F.min(ts).alias(first_alias), F.max(ts).alias(last_alias))
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int], count_alias: str) -> DataFrame:
+    """Exact percentiles of a whole-numbered column per group, with the row count.
+
+    ``percents`` maps output name to percent; each is the smallest value that at
+    least so many percent of the group's rows do not exceed. Rows are counted per
+    value first, so a hot group is a short list of counts wherever it is ranked.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*keys)
+    up_to = F.sum("_rows").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select(*keys, value, "_rows", up_to.alias("_up_to"), F.sum("_rows").over(group).alias("_all"))
+    found = [F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * p, F.col(value))).alias(name) for name, p in percents.items()]
+    return ranked.groupBy(*keys).agg(F.sum("_rows").alias(count_alias), *found)
+
+
+def exact_sum(column: str, scale: int = 6) -> Column:
+    """The sum of a column of doubles in fixed-point numbers, which is the same in
+    whatever order rows arrive; NULL without values."""
+    return F.sum(F.col(column).try_cast(f"decimal(28,{scale})"))

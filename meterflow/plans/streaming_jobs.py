@@ -15,7 +15,7 @@ from meterflow.plans.ingest_jobs import SCAN_MERGE_SCHEMA_SQL
 from meterflow.plans.report_jobs import MONTHLY_TOP_TIP_DAYS_SQL, WEEKDAY_PEAK_HOURS_SQL, WINDOWED_TRIP_AVERAGES_SQL
 from meterflow.session import fresh_subdir
 from meterflow.streaming import live_reports as L
-from meterflow.streaming.sources import delivery_stream, start_trip_ingest, table_stream
+from meterflow.streaming.sources import arriving_files, read_ingested, start_delivery_ingest, start_trip_ingest, table_stream
 
 
 def _trip_file_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,6 +70,19 @@ def streaming_drifted_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingests every delivery as it arrives, the drifted July file included, into one
     table under the declared schema, exactly once."""
     target, checkpoint = fresh_subdir(spark, "drifted_ingest"), fresh_subdir(spark, "drifted_ingest_checkpoint")
-    deliveries = [tables.table_path(base_dir, name) for name in (tables.TRIPS, tables.LATE_DELIVERY)]
-    start_trip_ingest(delivery_stream(spark, deliveries), target, checkpoint).awaitTermination()
-    return spark.read.parquet(target)
+    start_delivery_ingest(arriving_files(spark, tables.every_delivery(base_dir)), target, checkpoint).awaitTermination()
+    return read_ingested(spark, target)
+
+
+STREAMING_VENDOR_TAKINGS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, VendorID, count(*) AS trips, round(sum(total_amount), 2) AS total_amount
+FROM (SELECT DISTINCT ON (trip_id) * FROM yellow_trips)
+WHERE tpep_pickup_datetime >= TIMESTAMP '2022-01-01' AND tpep_pickup_datetime < TIMESTAMP '2022-07-01'
+GROUP BY ALL
+"""
+
+
+def streaming_vendor_takings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each meter vendor's daily takings, kept current while trips stream in, with
+    every trip counted once."""
+    return _live(spark, base_dir, "live_vendor_takings", L.live_vendor_takings, L.takings_in_cents)

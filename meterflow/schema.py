@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 # Trip record columns, as the meter vendors deliver them.
 TRIP_ID = "trip_id"
+VENDOR = "VendorID"
 PICKUP_TS = "tpep_pickup_datetime"
 DROPOFF_TS = "tpep_dropoff_datetime"
 PICKUP_ZONE = "PULocationID"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.schema import DELIVERY_SCHEMA
+from meterflow.schema import DELIVERY_SCHEMA, TRIP_COLUMNS
 
 
 def month_paths(path_template: str, months: Sequence[str]) -> list[str]:
@@ -105,6 +105,12 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str], schema: T.StructT
     return out
 
 
+def delivered_schema(spark: SparkSession, paths: Sequence[str]) -> T.StructType:
+    """The declared trip columns, and of the later ones those that a delivery stores."""
+    stored = {name.lower() for p in paths for name in spark.read.parquet(p).columns}
+    return T.StructType([f for f in DELIVERY_SCHEMA.fields if f.name in TRIP_COLUMNS or f.name.lower() in stored])
+
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("source_table", T.StringType()),

@@ -17,9 +17,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.functions.temporal import calendar_date
+from meterflow.operators.aggregates import exact_sum
 from meterflow.plans import analyses as A
+from meterflow.schema import PICKUP_TS, TOTAL, TRIP_ID, VENDOR
 from meterflow.session import is_complete, subfolders
 
 SNAPSHOT_COLUMN = "batch_id"
@@ -40,6 +44,22 @@ def live_tip_ratio_days(trips: DataFrame) -> DataFrame:
     return A.tip_ratio_days(A.period_trips(trips))
 
 
+def live_vendor_takings(trips: DataFrame, period: A.Period = A.HALF_YEAR) -> DataFrame:
+    """Streaming trips and exact takings per pickup date and meter vendor.
+
+    Each trip id counts once, however often and however late it is sent: the state keeps
+    every id of the period, so run large streams with a state store on disk (RocksDB).
+    """
+    taken = A.period_trips(trips, period).select(TRIP_ID, calendar_date(PICKUP_TS).alias("pickup_date"), VENDOR, TOTAL)
+    once = taken.dropDuplicates([TRIP_ID])
+    return once.groupBy("pickup_date", VENDOR).agg(F.count(F.lit(1)).alias("trips"), exact_sum(TOTAL).alias(TOTAL))
+
+
+def takings_in_cents(takings: DataFrame) -> DataFrame:
+    """The takings rounded to cents, as numbers."""
+    return takings.withColumn(TOTAL, F.round(TOTAL, 2).cast("double"))
+
+
 def start_live_report(
     aggregate: DataFrame,
     finish: Callable[[DataFrame], DataFrame],

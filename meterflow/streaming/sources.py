@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.schema import DELIVERY_SCHEMA, TRIP_SCHEMA
 from meterflow.session import is_file
-from meterflow.sources.trips import conform
+from meterflow.sources.parts import add_part, read_parts
+from meterflow.sources.trips import read_deliveries
 
 # Files per micro-batch: a backlog found at start is taken in slices of this
 # many files, so a failed batch repeats a bounded amount of work.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
+# Deliveries are read file by file, each with its own schema, so fewer at a time.
+DELIVERY_FILES_PER_TRIGGER = 100
+
 # A file source skips files much older than the newest it has seen, and forgets
 # their names. Deliveries may arrive weeks late, so none counts as too old here.
 MAX_FILE_AGE = "36500d"
@@ -62,14 +63,41 @@ def table_stream(
     return trip_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
 
 
-def delivery_stream(spark: SparkSession, table_paths: Sequence[str], schema: T.StructType = DELIVERY_SCHEMA) -> DataFrame:
-    """Several deliveries as one stream under one declared schema.
+def arriving_files(spark: SparkSession, path_pattern: str, max_files_per_trigger: int = DELIVERY_FILES_PER_TRIGGER) -> DataFrame:
+    """The names of Parquet files as they arrive, as a stream with one ``path`` each.
+
+    ``path_pattern`` may hold ``*`` and is looked up anew for every batch, so a delivery
+    in a new folder or file joins a running or restarted stream. Contents are not read.
+    """
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.format("binaryFile").schema(columns).option("maxFileAge", MAX_FILE_AGE)
+    return files.option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path_pattern).select("path")
+
+
+def start_delivery_ingest(
+    files: DataFrame, target_dir: str, checkpoint_dir: str, schema: T.StructType = DELIVERY_SCHEMA, available_now: bool = True
+) -> StreamingQuery:
+    """Adds the rows of arriving files to one table under the declared schema.
 
-    Each delivery is read with the types it stores and then widened, so one with
-    drifted types neither stops the stream nor loses values.
+    Each file is read with the types it stores and then widened, so one with drifted
+    types neither stops the stream nor loses values. Every batch is a part of the table
+    that counts once it is whole and is never added twice; read it with
+    :func:`read_ingested`. Repeated rows stay repeated.
     """
-    streams = [conform(table_stream(spark, p, spark.read.parquet(p).schema), schema) for p in table_paths]
-    return functools.reduce(DataFrame.unionByName, streams)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        paths = [row.path for row in batch.collect()]  # names only, a bounded number
+        if paths:
+            add_part(read_deliveries(batch.sparkSession, paths, schema), target_dir, f"batch-{batch_id}")
+
+    writer = files.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_ingested(spark: SparkSession, target_dir: str, schema: T.StructType = DELIVERY_SCHEMA) -> DataFrame:
+    """All rows that :func:`start_delivery_ingest` has added so far."""
+    return read_parts(spark, target_dir, schema)
 
 
 def start_trip_ingest(stream: DataFrame, target_dir: str, checkpoint_dir: str, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:

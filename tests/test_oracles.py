@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from meterflow.plans import ingest_jobs, operator_jobs, quality_jobs, report_jobs, streaming_jobs
+from meterflow.plans import ingest_jobs, operator_jobs, quality_jobs, report_jobs, saved_jobs, streaming_jobs, travel_jobs
 from tests.conftest import assert_same, data_dir, odd_dir
 
 # Jobs whose rows come back ordered, with the position of the ordering column.
@@ -28,7 +28,7 @@ ORDERED = {
 SQL_NAMES = {"first_daily_average": "LIMIT_FIRST_SQL"}
 
 
-MODULES = (report_jobs, operator_jobs, ingest_jobs, streaming_jobs, quality_jobs)
+MODULES = (report_jobs, operator_jobs, ingest_jobs, streaming_jobs, quality_jobs, saved_jobs, travel_jobs)
 
 
 def _jobs():
@@ -59,7 +59,9 @@ def test_job_matches_sql_on_odd_rows(spark, odd_duck, job, sql, order_key):
 
 def test_every_job_has_sql_or_is_known():
     without = {name for module, name, _ in _jobs() if not hasattr(module, SQL_NAMES.get(name, f"{name.upper()}_SQL"))}
-    assert without == {"trip_schema_audit"}
+    # Run times, estimates and chains of any length are tested on their own.
+    own = {"trip_schema_audit", "selected_month_reports", "expected_fares", "fare_percentiles_by_period", "zone_network_travel_times"}
+    assert without == own
 
 
 def test_schema_audit(spark):
