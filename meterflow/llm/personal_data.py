@@ -9,8 +9,10 @@ from a small labelled table and decoded by Viterbi for many stretches of text at
 
 from __future__ import annotations
 
+import functools
 import re
-from collections.abc import Iterator, Sequence
+import string
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,10 +24,13 @@ from meterflow.llm.batches import in_small_batches
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
-_MARKS = re.compile(r"[0-9@]+")
 _DIGITS = re.compile(r"[0-9]")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# What follows an address's name, and the characters of a name: looking for the name first
+# would start anew at every letter of a long word.
+_AT_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_NAME = frozenset(string.ascii_letters + string.digits + "._%+-")
+# Every number, with three more after dots where they follow.
+_IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -39,6 +44,13 @@ TOKEN = "[secret:7C4A8D09CA3762AF61E59520943DC26494F8941B]" AND MORE
 secret = '[secret:0beec7b5ea3f0fdbc95d0dd47f3c5bc275da8a33]'
 use key [secret:sk4f9a8b7c6d5e4f3a2b1c0d9e8f7a6b] here
 token = "[secret:62cdb7020ff920e5aa642c3d4066950dd1f01f4d]" ### le
+password: [secret:CorrectHorseBatteryStaple] for the server
+the password: [secret:BlueRiverMorningTrain] was changed
+token = "[secret:QwErTyUiOpAsDfGh]" is old
+secret: [secret:WinterAppleGuitarStone] they said
+the OpenStreetMapFoundation wrote in 2004
+an InternationalBusinessMachines engineer and a PostgreSQLDatabase server
+password: is asked for when you enter
 call [phone:(555) 010-2233] after noon
 phone [phone:555-010-4477] or mail
 tel. [phone:(212) 555-0187] is open
@@ -82,9 +94,12 @@ _STATES = ("", "email", "ip", "card", "secret", "phone", "more phone")
 _MARK = re.compile(r"\[(\w+):([^\]]*)\]")
 _WORD = re.compile(r"\S+")
 _SHAPE = re.compile(r"[0-9]+|[A-Za-z]+|[^\W\d_]+")
-# Characters around a digit or an at sign that the model reads.
-CONTEXT = 40
+_INNER_CAPITAL = re.compile(r"[a-z][A-Z]")
 _BATCH_CELLS = 200_000
+# Distinct words whose shape a worker remembers.
+KNOWN_WORDS = 100_000
+# How much more a word may speak for what follows it before it is looked at closely.
+MOST_PULL = 0.5
 
 
 def _few_digits(text: str) -> int:
@@ -104,11 +119,22 @@ def _is_card(text: str) -> bool:
     return (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    end = 0
+    for host in _AT_HOST.finditer(text):
+        start = host.start()
+        while start > end and text[start - 1] in _NAME:
+            start -= 1
+        if start < host.start():
+            end = host.end()
+            yield start, end
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of everything that has an exact form."""
-    spans = [("email", *m.span()) for m in _EMAIL.finditer(text)] if "@" in text else []
+    spans = [("email", *span) for span in _emails(text)] if "@" in text else []
     if _DIGITS.search(text):
-        spans += [("ip", *m.span()) for m in _IP.finditer(text) if _is_ip(m[0])]
+        spans += [("ip", *m.span()) for m in _IP.finditer(text) if m[1] and _is_ip(m[0])]
         spans += [("card", *m.span()) for m in _CARD.finditer(text) if _is_card(m[0])]
         if "+" in text:
             spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 10 <= _few_digits(m[0]) <= 15]
@@ -117,21 +143,20 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _shape(word: str) -> str:
     """Runs of digits as their length, runs of letters as ``a``; a long mix of both
-    as ``mix``."""
+    as ``mix``, and long words with capitals inside as ``Mixed``."""
+    if word.isalpha() and (word.islower() or word.istitle()):
+        return "a"
     core = word.strip("\"'`.,;:!?#$%&*|")
-    if len(core) >= 12 and core.isalnum() and not core.isdigit() and _DIGITS.search(core):
-        return "mix"
+    if len(core) >= 12 and core.isalnum() and not core.isdigit():
+        if _DIGITS.search(core):
+            return "mix"
+        if _INNER_CAPITAL.search(core):
+            return "Mixed"
     return _SHAPE.sub(lambda m: str(min(len(m[0]), 20)) if m[0][0].isdigit() else "a", core[:40])
 
 
-def word_features(words: Sequence[str]) -> list[list[str]]:
-    """What the model knows about each word: its shape and those around it."""
-    shapes = ["", "", *map(_shape, words), ""]
-    before = ["", *(w.lower()[:20] for w in words)]
-    return [
-        ["word", f"is {shapes[i + 2]}", f"after {shapes[i + 1]}", f"before {shapes[i + 3]}", f"{shapes[i + 1]} then {shapes[i + 2]}", f"said {before[i]}"]
-        for i in range(len(words))
-    ]
+def _said(word: str) -> str:
+    return word.lower()[:20]
 
 
 def _read_marked(line: str) -> tuple[list[str], list[int]]:
@@ -148,41 +173,88 @@ def _read_marked(line: str) -> tuple[list[str], list[int]]:
 
 
 class RandomField:
-    """Weights per feature and state, and per pair of neighbouring states."""
+    """Weights per feature and state, and per pair of neighbouring states.
+
+    What the model knows about a word is its shape, those before and after it, and the
+    word before it. Shapes and words that no labelled sentence has count as unknown.
+    """
 
     def __init__(self, sentences: Sequence[str], rounds: int = 200, rate: float = 0.3, decay: float = 0.003):
         read = [_read_marked(s) for s in sentences if s.strip()]
-        self.index: dict[str, int] = {}
-        for words, _ in read:
-            for feature in (f for fs in word_features(words) for f in fs):
-                self.index.setdefault(feature, len(self.index))
-        n = len(_STATES)
-        self.weights, self.steps = np.zeros((len(self.index) + 1, n)), np.zeros((n, n))
+        # Number 0 is unknown; a text's edge has the shape and word ''.
+        self._shapes = {s: i for i, s in enumerate(dict.fromkeys(["", *(_shape(w) for words, _ in read for w in words)]), 1)}
+        self._words = {w: i for i, w in enumerate(dict.fromkeys(["", *(_said(w) for words, _ in read for w in words)]), 1)}
+        shapes, n = len(self._shapes) + 1, len(_STATES)
+        # Places of the features in the table of weights: each word's own, then one per
+        # shape here, before and after, per pair of shapes, and per word before.
+        self._places = np.cumsum([1, shapes, shapes, shapes, shapes**2])
+        self._taught = np.zeros(1 + 3 * shapes + shapes**2 + len(self._words) + 1, bool)
+        self.weights, self.steps = np.zeros((len(self._taught), n)), np.zeros((n, n))
         self.weights[0, 0] = 1.0
+        self._settle()
         if not read:
             return
         longest = max(len(w) for w, _ in read)
-        known = np.full((len(read), longest, 6), len(self.index))
+        known = np.zeros((len(read), longest, 6), int)
         gold, real = np.zeros((len(read), longest), int), np.zeros((len(read), longest), bool)
         for i, (words, states) in enumerate(read):
-            known[i, : len(words)] = self._known(words)
+            known[i, : len(words)] = self._features(*self._context(words, np.array([len(words)])))
             gold[i, : len(words)], real[i, : len(words)] = states, True
+        self._taught[known[real]] = True
         is_gold = np.eye(n)[gold] * real[..., None]
         pairs = np.einsum("sti,stj->ij", is_gold[:, :-1], is_gold[:, 1:])
         seen = [np.zeros_like(self.weights), np.zeros_like(self.steps)]
         for _ in range(rounds):
             state_odds, pair_odds = self._expected(self.weights[known].sum(2), real)
             change = np.zeros_like(self.weights)
-            np.add.at(change, known, (is_gold - state_odds)[:, :, None, :])
+            np.add.at(change, known[real], (is_gold - state_odds)[real][:, None, :])
             for own, step, total in zip((self.weights, self.steps), (change, pairs - pair_odds), seen, strict=True):
                 step = step - decay * own
                 total += step**2
                 own += rate * step / np.sqrt(total + 1e-8)
-            self.weights[-1] = 0
-
-    def _known(self, words: Sequence[str]) -> np.ndarray:
-        unknown = len(self.index)
-        return np.array([[self.index.get(f, unknown) for f in fs] for fs in word_features(words)]).reshape(-1, 6)
+            self.weights[~self._taught] = 0
+        self._settle()
+
+    @functools.cached_property
+    def _seen(self) -> Callable[[str], int]:
+        """The numbers of a word and its shape in one, remembered by each worker."""
+        shapes = len(self._shapes) + 1
+        return functools.lru_cache(KNOWN_WORDS)(lambda w: self._words.get(_said(w), 0) * shapes + self._shapes.get(_shape(w), 0))
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "_seen"}
+
+    def _context(self, words: Sequence[str], lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For every word of some texts, one after the other: the shapes before, here and
+        after, and the word before."""
+        word, here = np.divmod(np.fromiter(map(self._seen, words), int, len(words)), len(self._shapes) + 1)
+        before, said, after = np.roll(here, 1), np.roll(word, 1), np.roll(here, -1)
+        ends = np.cumsum(lengths[lengths > 0])
+        starts = ends - lengths[lengths > 0]
+        before[starts], said[starts], after[ends - 1] = self._shapes[""], self._words[""], self._shapes[""]
+        return before, here, after, said
+
+    def _features(self, before: np.ndarray, here: np.ndarray, after: np.ndarray, said: np.ndarray) -> np.ndarray:
+        """Six rows of the table of weights for each word."""
+        own, earlier, later, pair, spoken = self._places
+        both = before * (len(self._shapes) + 1) + here
+        return np.stack([np.zeros_like(here), own + here, earlier + before, later + after, pair + both, spoken + said], -1)
+
+    def _settle(self) -> None:
+        """Finds the neighbouring shapes between which a word is nothing for certain.
+
+        Being nothing must beat each other state by more than neighbouring states could
+        make good, whatever word comes before, except for a few telling ones.
+        """
+        steps, shapes = self.steps, np.arange(len(self._shapes) + 1)
+        self._gain = (steps - steps[:, :1]).max(0, initial=0) + (steps - steps[:1]).max(1, initial=0)
+        pull = (self.weights - self.weights[:, :1])[self._places[4] :].max(1)
+        self._telling = pull > MOST_PULL
+        self._calm = np.zeros((len(shapes),) * 3, bool)
+        for before in shapes:
+            rows = self._features(*np.broadcast_arrays(before, shapes[:, None], shapes, 0))[..., :5]
+            scores = self.weights[rows].sum(2)
+            self._calm[before] = (scores[..., 1:] + self._gain[1:] + MOST_PULL < scores[..., :1]).all(2)
 
     def _expected(self, scores: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Expected states and state pairs, by the forward-backward recursions."""
@@ -202,52 +274,46 @@ class RandomField:
         pairs /= np.maximum(pairs.sum((2, 3), keepdims=True), 1e-300)
         return states, (pairs * real[:, 1:, None, None]).sum((0, 1))
 
-    def decode(self, stretches: list[list[str]]) -> list[np.ndarray]:
-        """The likeliest states of the words of each stretch, by Viterbi."""
-        out: list[np.ndarray] = [np.zeros(0, int)] * len(stretches)
-        order = sorted(range(len(stretches)), key=lambda i: len(stretches[i]))
-        while order:
-            longest = len(stretches[order[-1]])
-            size = max(_BATCH_CELLS // max(longest, 1), 1)
+    def decode(self, words: Sequence[str], lengths: np.ndarray) -> np.ndarray:
+        """The likeliest state of every word of some texts, one after the other, by Viterbi.
+
+        Only the stretches between words that are nothing for certain are decoded.
+        """
+        states = np.zeros(len(words), int)
+        before, here, after, said = self._context(words, lengths)
+        places = np.flatnonzero(~self._calm[before, here, after] | self._telling[said])
+        scores = self.weights[self._features(before[places], here[places], after[places], said[places])].sum(1)
+        unsettled = (scores[:, 1:] + self._gain[1:] >= scores[:, :1]).any(1)
+        places, scores, steps = places[unsettled], scores[unsettled], self.steps
+        if not len(places):
+            return states
+        text = np.searchsorted(np.cumsum(lengths), places, "right")
+        edges = np.flatnonzero((np.diff(places) > 1) | (np.diff(text) > 0)) + 1
+        starts, ends = np.append(0, edges), np.append(edges, len(places))
+        # Settled neighbours, of state 0, pull on the ends of a stretch.
+        begins, stops = np.cumsum(lengths)[text] - lengths[text], np.cumsum(lengths)[text]
+        scores[starts] += steps[0] * (places[starts] > begins[starts])[:, None]
+        scores[ends - 1] += steps[:, 0] * (places[ends - 1] < stops[ends - 1] - 1)[:, None]
+        order = np.argsort(ends - starts, kind="stable")
+        while len(order):
+            longest = ends[order[-1]] - starts[order[-1]]
+            size = max(_BATCH_CELLS // longest, 1)
             batch, order = order[-size:], order[:-size]
-            known = np.full((len(batch), longest, 6), len(self.index))
-            for row, i in enumerate(batch):
-                known[row, : len(stretches[i])] = self._known(stretches[i])
-            length = np.array([len(stretches[i]) for i in batch])
-            scores = self.weights[known].sum(2)
-            came_from, best = np.zeros(scores.shape, int), scores[:, 0]
+            length = ends[batch] - starts[batch]
+            at = np.minimum(starts[batch, None] + np.arange(longest), len(places) - 1)
+            came_from, best = np.zeros((len(batch), longest, len(steps)), np.int8), scores[at[:, 0]]
             for t in range(1, longest):
                 # A stretch that has ended keeps its scores and states.
                 goes_on = (t < length)[:, None]
-                reach = best[:, :, None] + self.steps
-                came_from[:, t] = np.where(goes_on, reach.argmax(1), np.arange(len(_STATES)))
-                best = np.where(goes_on, reach.max(1) + scores[:, t], best)
-            states = np.zeros((len(batch), longest), int)
+                reach = best[:, :, None] + steps
+                came_from[:, t] = np.where(goes_on, reach.argmax(1), np.arange(len(steps)))
+                best = np.where(goes_on, reach.max(1) + scores[at[:, t]], best)
             state = best.argmax(1)
             for t in range(longest - 1, -1, -1):
-                states[:, t] = state
+                inside = t < length
+                states[places[at[inside, t]]] = state[inside]
                 state = came_from[np.arange(len(batch)), t, state]
-            for row, i in enumerate(batch):
-                out[i] = states[row, : length[row]]
-        return out
-
-
-def _stretches(text: str) -> Iterator[list[re.Match]]:
-    """The words around each digit or at sign; close ones share a stretch."""
-    start, end = -1, -1
-    for mark in _MARKS.finditer(text):
-        if mark.start() > end:
-            if start >= 0:
-                yield list(_WORD.finditer(text, start, end))
-            start = max(mark.start() - CONTEXT, end, 0)
-            while start and not text[start - 1].isspace():
-                start -= 1
-        if mark.end() + CONTEXT > end:
-            end = min(mark.end() + CONTEXT, len(text))
-            while end < len(text) and not text[end].isspace():
-                end += 1
-    if start >= 0:
-        yield list(_WORD.finditer(text, start, end))
+        return states
 
 
 def _trimmed(text: str, start: int, end: int, kind: str) -> tuple[int, int]:
@@ -275,16 +341,20 @@ def find_spans(texts: Sequence[str], model: RandomField) -> list[list[tuple[str,
     Spans of the model are added where no exact one lies.
     """
     found = [[(*s, True) for s in base_spans(t)] for t in texts]
-    stretches = [(i, words) for i, t in enumerate(texts) for words in _stretches(t) if words]
-    decoded = model.decode([[w[0] for w in words] for _, words in stretches])
-    for (i, words), states in zip(stretches, decoded, strict=True):
-        k = 0
+    split = [t.split() for t in texts]
+    lengths = np.array([len(words) for words in split], int)
+    states = model.decode([w for words in split for w in words], lengths)
+    ends = np.cumsum(lengths)
+    hits = np.flatnonzero(states)
+    for i in np.unique(np.searchsorted(ends, hits, "right")).tolist():
+        own = states[ends[i] - lengths[i] : ends[i]].tolist()
+        words, k = list(_WORD.finditer(texts[i])), 0
         while k < len(words):
-            first, state = k, int(states[k])
+            first, state = k, own[k]
             k += 1
             if not state:
                 continue
-            while _STATES[state].endswith("phone") and k < len(words) and _STATES[states[k]] == "more phone":
+            while _STATES[state].endswith("phone") and k < len(words) and _STATES[own[k]] == "more phone":
                 k += 1
             kind = "phone" if state >= 5 else _STATES[state]
             start, end = _trimmed(texts[i], words[first].start(), words[k - 1].end(), kind)
@@ -308,7 +378,11 @@ def personal_spans(text: Column | str, model: RandomField | None = None) -> Colu
 
 
 def find_personal_data(docs: DataFrame, model: RandomField | None = None) -> DataFrame:
-    """``doc_id`` and ``spans`` of every row; whole texts are read."""
+    """``doc_id`` and ``spans`` of every row; whole texts are read, in time near their length.
+
+    NULL and empty texts have no spans; repeated rows and repeated or NULL ids are
+    searched like any other row, and an empty table gives an empty result.
+    """
     return in_small_batches(docs).select("doc_id", personal_spans("text", model).alias("spans"))
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -276,6 +277,48 @@ def test_personal_data_is_found_and_masked(spark, odd_documents):
     assert personal_data.mask_personal_data(odd_documents).columns == odd_documents.columns
 
 
+def test_exact_patterns_equal_the_plain_ones():
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    dice = random.Random(7)
+    for _ in range(5000):
+        text = "".join(dice.choice("a@.1%_ 2-") for _ in range(dice.randint(0, 25)))
+        expected = [("email", *m.span()) for m in re.finditer(email, text)]
+        expected += [("ip", *m.span()) for m in re.finditer(ip, text) if all(int(n) <= 255 for n in m[0].split("."))]
+        assert [s for s in personal_data.base_spans(text) if s[0] in ("email", "ip")] == expected
+
+
+def test_likeliest_states_equal_a_full_search():
+    model = personal_data.RandomField(personal_data.LABELLED.splitlines())
+    known = [w for line in personal_data.LABELLED.splitlines() for w in personal_data._read_marked(line)[0]] + ["zebra", "Über", "x1"]
+    dice = random.Random(8)
+    texts = [[dice.choice(known) for _ in range(dice.randint(0, 12))] for _ in range(500)]
+    lengths = np.array([len(t) for t in texts])
+    got = np.split(model.decode([w for t in texts for w in t], lengths), np.cumsum(lengths)[:-1])
+    for text, states in zip(texts, got, strict=True):
+        if not text:
+            continue
+        scores = model.weights[model._features(*model._context(text, np.array([len(text)])))].sum(1)
+        best, came_from = scores[0], []
+        for row in scores[1:]:
+            reach = best[:, None] + model.steps
+            came_from.append(reach.argmax(0))
+            best = reach.max(0) + row
+        path = [int(best.argmax())]
+        for back in reversed(came_from):
+            path.append(int(back[path[-1]]))
+        assert states.tolist() == path[::-1]
+
+
+def test_secrets_without_digits_and_long_texts():
+    model = personal_data.RandomField(personal_data.LABELLED.splitlines())
+    # Made-up passwords.
+    found = personal_data.find_spans(["the password: PurpleMonkeyDishwasher was", "the JavaScriptFoundation was"], model)
+    assert [[s[:3] for s in spans] for spans in found] == [[("secret", 14, 36)], []]
+    began = time.process_time()
+    personal_data.find_spans(["1" * 300_000, "a" * 300_000 + "@", "1." * 100_000], model)
+    assert time.process_time() - began < 2
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
 def test_encoding_of_odd_rows(odd_documents):
     rows = encode_documents(odd_documents).collect()
