@@ -43,7 +43,7 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each crawled page may be used, by host rules and a list of URLs."""
-    pages = table(spark, base_dir, "pages").select("page_id", "url")
+    pages = table(spark, base_dir, "pages")
     return url_filter.judge_urls(pages, url_filter.unwanted_urls(pages))
 
 

@@ -24,6 +24,10 @@ UNDETERMINED = "und"
 # this many characters of their text.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARACTERS = 30_000
+# Labels learned at most, about 15 MB each.
+MOST_LANGUAGES = 50
+# Parts in which a language's texts are ranked.
+SLICES = 64
 # Texts are parsed in stretches of this length, side by side; together they
 # cover the whole text.
 STRETCH = 256
@@ -177,18 +181,26 @@ def is_held_out(doc_id: Column | str, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def fit_language_model(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> LanguageModel:
+def fit_language_model(
+    labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS, languages: int = MOST_LANGUAGES
+) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of a bounded sample per language.
 
     Rows without a language or text teach nothing. The sample is the same for
-    the same rows, whatever their order or partitioning.
+    the same rows, whatever their order or partitioning. Of more than ``languages``
+    labels, those with the most rows are learned, which bounds the model.
     """
     rows = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    rows = rows.where(F.col("lang").isin([r.lang for r in counts.collect()]))
     rows = rows.select("lang", F.xxhash64("text").alias("rank"), "text")
-    # Texts are chosen by their hash alone, then read; copies count once.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
-    chosen = rows.select("lang", "rank").distinct().withColumn("place", place).where(F.col("place") <= documents)
-    chosen = broadcast_if_small(chosen.drop("place"))
+    # Texts are chosen by their hash alone, then read; copies count once. The first of
+    # every slice are ranked before the first of all, so no task ranks a whole language.
+    chosen = rows.select("lang", "rank").distinct().withColumn("slice", F.pmod("rank", F.lit(SLICES)))
+    for group in (["lang", "slice"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("rank"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= documents)
+    chosen = broadcast_if_small(chosen.select("lang", "rank"))
     sample = rows.join(chosen, ["lang", "rank"], "left_semi")
     sample = sample.groupBy("lang", "rank").agg(F.min(F.substring("text", 1, characters)).alias("text"))
     sample = sample.orderBy("lang", "rank").collect()

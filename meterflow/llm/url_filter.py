@@ -25,6 +25,10 @@ TRACKING = r"(?:utm_[^=&#]*|ref|fbclid|gclid)(?:=[^&#]*)?"
 # Words in a host's name that mark gambling, adult, drug, tracking and spam sites.
 UNWANTED_TERMS = ("adult", "ads?", "bets?", "betting", "casino", "cialis", "loans?", "pills?", "poker", "porn", "spam", "track(?:er|ing)?", "viagra", "xxx")
 
+# Symbols of generated junk, and the share of a page's source that they make up at most.
+JUNK_SYMBOLS = "#*$%"
+MOST_SYMBOLS = 0.02
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -126,8 +130,14 @@ def judge_urls(pages: DataFrame, listed_urls: DataFrame, rules: tuple[Rule, ...]
     return ruled.select(columns).union(cleared.select(columns)).union(checked.select(columns))
 
 
-def unwanted_urls(pages: DataFrame, terms: tuple[str, ...] = UNWANTED_TERMS) -> DataFrame:
-    """A ``url`` list drawn from the pages themselves: addresses on hosts that carry an
-    unwanted term as a whole word of their name."""
+def unwanted_urls(pages: DataFrame, terms: tuple[str, ...] = UNWANTED_TERMS, junk: float = MOST_SYMBOLS) -> DataFrame:
+    """A ``url`` list drawn from crawled pages themselves.
+
+    It holds the addresses of pages whose source (``html``) is full of symbols that prose
+    hardly has, and of those on hosts that carry an unwanted term as a whole word of
+    their name. Other pages at a listed address, however it is spelled, are then
+    blocked as well. NULL and empty pages tell nothing.
+    """
     named = url_host(F.col("url")).rlike(rf"(?:^|[.-])(?:{'|'.join(terms)})(?:[.:-]|$)")
-    return pages.where(named).select("url")
+    symbols = F.length("html") - F.length(F.translate("html", JUNK_SYMBOLS, ""))
+    return pages.where(named | (symbols > junk * F.length("html"))).select("url")

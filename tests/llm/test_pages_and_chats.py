@@ -81,6 +81,15 @@ def test_url_verdicts(spark, url, host, path, rule, verdict):
     assert tuple(url_filter.judge_urls(pages, listed).first()) == (1, host, path, rule, verdict)
 
 
+def test_junk_pages_block_other_spellings_of_their_address(spark):
+    junk, prose = "<p>" + "word*** other%%% " * 20, "<p>" + "word other " * 20
+    rows = [(1, "http://site.net/a?utm_source=x", junk), (2, "https://www.site.net/a/", prose), (3, "http://site.net/b", prose), (4, "http://casino.net/", prose), (5, None, junk), (6, "http://site.net/c", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.unwanted_urls(pages)).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow", 6: "allow"}
+    assert url_filter.judge_urls(pages.limit(0), url_filter.unwanted_urls(pages.limit(0))).count() == 0
+
+
 def test_bloom_filter_misses_nothing(spark):
     listed = spark.range(3000).selectExpr("concat('h.net/', id) as canonical")
     pages = spark.range(9000).selectExpr("concat('h.net/', id) as canonical", "id")
