@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from meterflow.plans import analyses as A
 from meterflow.plans import quality, tables
 from meterflow.plans.report_jobs import MONTHLY_TOP_TIP_DAYS_SQL, WINDOWED_TRIP_AVERAGES_SQL
-from meterflow.schema import PICKUP_TS, TRIP_ID
+from meterflow.schema import DISTANCE, FARE, PASSENGERS, PICKUP_TS, TIP, TOLLS, TOTAL, TRIP_ID, VENDOR
+from meterflow.sources.trips import read_deliveries
 
 TRIP_COPIES_SQL = "SELECT trip_id, count(*) AS copies FROM yellow_trips GROUP BY trip_id HAVING count(*) > 1"
 
@@ -101,3 +102,38 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     july = spark.read.parquet(tables.table_path(base_dir, tables.LATE_DELIVERY))
     july = july.select(F.lit(tables.LATE_DELIVERY_MONTH).alias("delivery_month"), PICKUP_TS)
     return quality.late_arrivals(known.select("delivery_month", PICKUP_TS).union(july))
+
+
+# What the reports read of a trip besides times and zones.
+MEASURES = (PASSENGERS, DISTANCE, FARE, TIP, TOLLS, TOTAL)
+
+DELIVERY_VALUE_DRIFT_SQL = """
+WITH rows AS (
+    SELECT *, 1 AS e, 0 AS n FROM (SELECT VendorID, passenger_count, trip_distance, fare_amount, tip_amount, tolls_amount, total_amount FROM yellow_trips)
+    UNION ALL
+    SELECT *, 0, 1 FROM (SELECT VendorID, passenger_count, trip_distance, fare_amount, tip_amount, tolls_amount, total_amount FROM yellow_trips_drift)
+), each AS (
+    SELECT VendorID, e, n, unnest(['passenger_count', 'trip_distance', 'fare_amount', 'tip_amount', 'tolls_amount', 'total_amount']) AS measure,
+        unnest([passenger_count, trip_distance, fare_amount, tip_amount, tolls_amount, total_amount]) + 0.0 AS v
+    FROM rows
+), counted AS (
+    SELECT VendorID, measure, v, sum(e) AS e, sum(n) AS n FROM each WHERE v IS NOT NULL GROUP BY ALL
+), shares AS (
+    SELECT VendorID, measure, sum(e) OVER upto / nullif(sum(e) OVER vendor, 0) AS es, sum(n) OVER upto / nullif(sum(n) OVER vendor, 0) AS ns
+    FROM counted
+    WINDOW vendor AS (PARTITION BY VendorID, measure), upto AS (PARTITION BY VendorID, measure ORDER BY v)
+), apart AS (SELECT VendorID, measure, max(abs(es - ns)) AS distance FROM shares GROUP BY ALL),
+counts AS (
+    SELECT VendorID, measure, CAST(sum(e) AS BIGINT) AS earlier_rows, CAST(sum(n) AS BIGINT) AS new_rows,
+        count(*) FILTER (v IS NULL AND e = 1) AS earlier_missing, count(*) FILTER (v IS NULL AND n = 1) AS new_missing
+    FROM each GROUP BY ALL
+)
+SELECT counts.*, distance FROM counts LEFT JOIN apart USING (VendorID, measure)
+"""
+
+
+def delivery_value_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the July delivery's values differ from the half-year's, per meter vendor
+    and measure."""
+    earlier, new = (read_deliveries(spark, [tables.table_path(base_dir, name)]) for name in (tables.TRIPS, tables.LATE_DELIVERY))
+    return quality.value_drift(earlier, new, VENDOR, MEASURES)

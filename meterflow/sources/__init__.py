@@ -1,5 +1,6 @@
 """Readers for trip deliveries and the zone lookup, and result sinks."""
 
+from meterflow.sources.parts import add_part, read_parts
 from meterflow.sources.sinks import (
     months_of_period,
     read_by_month,
@@ -13,6 +14,7 @@ from meterflow.sources.trips import audit_schema, conform, month_paths, read_del
 from meterflow.sources.zones import read_zone_lookup, read_zone_table, write_zone_lookup
 
 __all__ = [
+    "add_part",
     "audit_schema",
     "months_of_period",
     "read_by_month",
@@ -20,6 +22,7 @@ __all__ = [
     "month_paths",
     "read_deliveries",
     "read_monthly_trips",
+    "read_parts",
     "read_result",
     "read_trips",
     "read_zone_lookup",

@@ -60,7 +60,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd_duck, job, sql, order_key):
 def test_every_job_has_sql_or_is_known():
     without = {name for module, name, _ in _jobs() if not hasattr(module, SQL_NAMES.get(name, f"{name.upper()}_SQL"))}
     # Run times, estimates and chains of any length are tested on their own.
-    own = {"trip_schema_audit", "selected_month_reports", "expected_fares", "fare_percentiles_by_period", "zone_network_travel_times"}
+    own = {"trip_schema_audit", "selected_month_reports", "expected_fares", "fare_percentiles_by_period", "zone_network_travel_times", "zone_demand_forecast"}
     assert without == own
 
 

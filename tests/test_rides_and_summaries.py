@@ -118,6 +118,44 @@ def test_expected_fares_without_anything_to_learn_from(spark):
     assert {r.expected_fare for r in fares.expected_fares(june, LEARN, ASK).collect()} == {0.0}
 
 
+def test_demand_forecast_beats_the_plain_mean(spark):
+    trips = tables.trips(spark, data_dir())
+    rows = travel.zone_demand_forecast(trips, LEARN, ASK).collect()
+    zones = {r.PULocationID for r in rows}
+    assert len(rows) == 720 * len(zones) and min(r.expected_trips for r in rows) >= 0
+    once = {r.trip_id: r for r in trips.select("trip_id", "PULocationID", "tpep_pickup_datetime").where("tpep_pickup_datetime is not null").collect()}.values()
+    june = [r for r in once if r.PULocationID in zones and (r[2].year, r[2].month) == (2022, 6)]
+    before = sum(r.PULocationID is not None and r[2].year == 2022 and r[2].month < 6 for r in once)
+    for of_trip, of_row in ((lambda r: r[1], lambda r: r[0]), (lambda r: r[2].hour, lambda r: r[1].hour)):
+        real, expected, plain = defaultdict(int), defaultdict(float), defaultdict(float)
+        for r in june:
+            real[of_trip(r)] += 1
+        for r in rows:
+            expected[of_row(r)] += r.expected_trips
+            plain[of_row(r)] += before / len(zones) / 3624
+        error = lambda guess: sum((guess[k] - real[k]) ** 2 for k in guess)
+        assert error(expected) <= error(plain) / 2
+
+
+def test_shared_rides_equal_a_greedy_search(spark):
+    dice = random.Random(4)
+    start = datetime(2022, 3, 1, 23, 50)
+    rides = [(i, start + timedelta(seconds=60 * dice.randrange(400)), dice.choice([1, 1, 2]), dice.choice([1, 2, None])) for i in range(250)]
+    schema = "trip_id long, tpep_pickup_datetime timestamp_ntz, PULocationID long, DOLocationID long"
+    got = {r[:2]: r[2:] for r in map(tuple, travel.shared_ride_savings(spark.createDataFrame(rides + rides[:9], schema)).collect())}
+    routes = defaultdict(list)
+    for _, begun, *route in sorted(rides, key=lambda r: r[1]):
+        if None not in route:
+            routes[tuple(route)].append(begun)
+    for route, starts in routes.items():
+        saved = place = 0
+        while place + 1 < len(starts):
+            pair = starts[place + 1] - starts[place] <= timedelta(minutes=5)
+            saved, place = saved + pair, place + 1 + pair
+        assert got.pop(route) == (len(starts), saved)
+    assert not got
+
+
 # ------------------------------------------------------------------ saved summaries
 
 
