@@ -45,7 +45,7 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N
 _UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
 # Distinct words remembered per worker, about 200 bytes each, and their parts.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 400_000
 CACHE_PARTS = 50_000
 # More parts where encoding them anew costs more.
 SLOW_CACHE_PARTS = 400_000

@@ -10,6 +10,7 @@ from a small labelled table and decoded by Viterbi for many stretches of text at
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import string
 from collections.abc import Callable, Iterator, Sequence
@@ -96,6 +97,7 @@ _WORD = re.compile(r"\S+")
 _SHAPE = re.compile(r"[0-9]+|[A-Za-z]+|[^\W\d_]+")
 _INNER_CAPITAL = re.compile(r"[a-z][A-Z]")
 _BATCH_CELLS = 200_000
+CHARACTERS_AT_ONCE = 400_000
 # Distinct words whose shape a worker remembers.
 KNOWN_WORDS = 100_000
 # How much more a word may speak for what follows it before it is looked at closely.
@@ -338,8 +340,15 @@ def _holds(kind: str, text: str) -> bool:
 def find_spans(texts: Sequence[str], model: RandomField) -> list[list[tuple[str, int, int, bool]]]:
     """(kind, start, end, base) of each text's personal data, by place.
 
-    Spans of the model are added where no exact one lies.
+    Spans of the model are added where no exact one lies. Texts are read a few at a
+    time, so the memory needed follows the longest one, not the batch.
     """
+    cuts = np.cumsum([len(t) for t in texts]) // CHARACTERS_AT_ONCE
+    groups = itertools.groupby(zip(cuts.tolist(), texts, strict=True), key=lambda pair: pair[0])
+    return [spans for _, group in groups for spans in _find_spans([t for _, t in group], model)]
+
+
+def _find_spans(texts: Sequence[str], model: RandomField) -> list[list[tuple[str, int, int, bool]]]:
     found = [[(*s, True) for s in base_spans(t)] for t in texts]
     split = [t.split() for t in texts]
     lengths = np.array([len(words) for words in split], int)
