@@ -97,9 +97,9 @@ _WORD = re.compile(r"\S+")
 _SHAPE = re.compile(r"[0-9]+|[A-Za-z]+|[^\W\d_]+")
 _INNER_CAPITAL = re.compile(r"[a-z][A-Z]")
 _BATCH_CELLS = 200_000
-CHARACTERS_AT_ONCE = 400_000
+CHARACTERS_AT_ONCE = 1_000_000
 # Distinct words whose shape a worker remembers.
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 50_000
 # How much more a word may speak for what follows it before it is looked at closely.
 MOST_PULL = 0.5
 
@@ -220,8 +220,9 @@ class RandomField:
     @functools.cached_property
     def _seen(self) -> Callable[[str], int]:
         """The numbers of a word and its shape in one, remembered by each worker."""
-        shapes = len(self._shapes) + 1
-        return functools.lru_cache(KNOWN_WORDS)(lambda w: self._words.get(_said(w), 0) * shapes + self._shapes.get(_shape(w), 0))
+        # Holding on to the tables only, not to the model, lets both go with their task.
+        shapes, words = self._shapes, self._words
+        return functools.lru_cache(KNOWN_WORDS)(lambda w: words.get(_said(w), 0) * (len(shapes) + 1) + shapes.get(_shape(w), 0))
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "_seen"}
