@@ -99,6 +99,11 @@ class WordCache:
                 self._known = Remembered(self._encode_word, self._special, dict(self._known))
             yield b"".join(map(self._known.__getitem__, self._words(text)))
 
+    def forget(self) -> None:
+        """Frees the memory of all words, for what the worker does next."""
+        self._known = Remembered(self._encode_word, self._special, {})
+        self._encode_part.cache_clear()
+
     def _words(self, text: str | None) -> list[str]:
         """The text between white space, with special tokens as words of their own."""
         if not text:

@@ -107,6 +107,7 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_LENGTH, path: str | N
             columns = zip(*rows, strict=True) if rows else [[]] * len(PIECE_TYPES)
             arrays = [pa.array(c, t) for c, t in zip(columns, PIECE_TYPES.values(), strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=list(PIECE_TYPES))
+        own.forget()
 
     return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
