Periodic runs: search only texts in which a passage comes twice

Symptom: op13_periodic_runs spent 616 Python CPU seconds per GB on 0.1 GB of documents, though most texts repeat nothing.
Evidence: A profile showed most of the time in the index of common extensions, built for almost every text because single common words match by chance.
Fix: Checksums of eight neighbouring words now rule out texts and pairs of places before the index is built; it is sorted only where 36 words in a row match. Words are split and numbered by built-in calls.
Effect: at 0.6 GB of input CPU 712 -> 406 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4665 -> 2514 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 117 -> 66 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 452 -> 326 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,16 +2,18 @@
 
 Where a text has period p, words p apart are equal, so a run shows at one of a few
 evenly spaced pairs of places. Over all periods these pairs form a harmonic series, about
-n log n for n words. How far a pair goes on matching, to the right and to the left,
-comes from a longest-common-extension index: only suffixes at the places of a
-difference cover are sorted, some place of the cover lies a few words on from both
-ends of every pair, and from there the answer is a minimum over sorted neighbours.
+n log n for n words. Checksums of the words on either side rule most pairs out, and a
+text in which no checksum comes twice has no run. How far the other pairs go on matching,
+to the right and to the left, comes from a longest-common-extension index: only suffixes
+at the places of a difference cover are sorted, some place of the cover lies a few words
+on from both ends of every pair, and from there the answer is a minimum over sorted
+neighbours.
 """
 
 from __future__ import annotations
 
 import functools
-import re
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,10 +28,18 @@ LEAST_WORDS = 24
 LEAST_PERIODS = 3
 # Words from one period of the difference cover to the next, as a square.
 COVER_ROOT = 6
+# At any place of a run, so many words before it or from it on equal those a period later.
+_SIDE = (LEAST_WORDS - LEAST_WORDS // LEAST_PERIODS) // 2
+_FACTORS = np.random.default_rng(1).integers(1 << 62, size=_SIDE)
 # Pairs of places compared at once.
-_PAIRS = 1 << 20
+_PAIRS = 1 << 15
 FOUND_TYPE = "struct<runs:array<struct<start:bigint,length:bigint,period:bigint>>,collapsed:string>"
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def _equal_words(windows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many words two windows each have in common before the first difference."""
+    differs = windows[left] != windows[right]
+    return np.where(differs.any(1), differs.argmax(1), windows.shape[1])
 
 
 class Extensions:
@@ -38,46 +48,39 @@ class Extensions:
     def __init__(self, ids: np.ndarray):
         """``ids`` numbers the words, from 1."""
         self._n, self._step = len(ids), COVER_ROOT**2
-        self._ids = np.concatenate([ids, np.zeros(2 * self._step, ids.dtype)])
+        ids = np.concatenate([ids, np.zeros(2 * self._step, np.int32)], dtype=np.int32, casting="same_kind")
+        self._windows = np.lib.stride_tricks.sliding_window_view(ids, self._step)
         # Places 0 to k-1 and the multiples of k: every distance is a difference of two.
         ahead = np.arange(self._step)
         self._from = -ahead % COVER_ROOT
 
     def match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The number of equal words from ``left`` and from ``right`` (further on)."""
-        apart = (right - left) % self._step
-        ahead = (self._from[apart] - left) % self._step
-        found, open_ = np.zeros(len(left), np.int64), np.arange(len(left))
-        for k in range(self._step):
-            due = ahead[open_] > k
-            same = self._ids[left[open_] + k * due] == self._ids[right[open_] + k * due]
-            go_on = same | ~due
-            open_, due = open_[go_on], due[go_on]
-            if not due.any():
-                break
-            found[open_[due]] += 1
-        if len(open_):
-            found[open_] = ahead[open_] + self._sorted.match(left[open_] + ahead[open_], right[open_] + ahead[open_])
+        found = _equal_words(self._windows, left, right)
+        far = np.flatnonzero(found == self._step)
+        if len(far):
+            left, to = left[far], right[far]
+            ahead = (self._from[(to - left) % self._step] - left) % self._step
+            found[far] = ahead + self._sorted.match(left + ahead, to + ahead)
         return np.minimum(found, self._n - right)
 
     @functools.cached_property
     def _sorted(self) -> SortedCover:
-        return SortedCover(self._ids, self._n, self._step)
+        return SortedCover(self._windows, self._n)
 
 
 class SortedCover:
     """The suffixes at the places of a difference cover in order, with the lengths that
     neighbours share."""
 
-    def __init__(self, ids: np.ndarray, n: int, step: int):
-        place = np.arange(n)
+    def __init__(self, windows: np.ndarray, n: int):
+        place, step = np.arange(n), windows.shape[1]
         rest = place % step
         places = place[(rest < COVER_ROOT) | (rest % COVER_ROOT == 0)]
         self._row = np.full(n + step + 1, len(places))
         self._row[places] = np.arange(len(places))
-        windows = np.lib.stride_tricks.sliding_window_view(ids, step)[places]
         # Big-endian bytes sort like the numbers.
-        keys = np.ascontiguousarray(windows.astype(">u4")).view(f"S{4 * step}").ravel()
+        keys = windows[places].astype(">u4").view(f"S{4 * step}").ravel()
         # Ranks by the first step, 2 steps, 4 steps and so on; 0 stands for the end.
         rank = np.append(np.unique(keys, return_inverse=True)[1] + 1, 0)
         ranks, reach = [rank], step
@@ -94,12 +97,7 @@ class SortedCover:
             rows = self._row[np.minimum(a + shared, n)], self._row[np.minimum(b + shared, n)]
             shared += (ranks[level][rows[0]] == ranks[level][rows[1]]) * (step << level)
         a, b = np.minimum(a + shared, n), np.minimum(b + shared, n)
-        differs = np.ones(len(a), bool)
-        for k in range(step):
-            differs &= ids[a + k] == ids[b + k]
-            if not differs.any():
-                break
-            shared += differs
+        shared += _equal_words(windows, a, b)
         # Minima over 1, 2, 4 ... neighbours.
         self._least = [shared]
         while 2 << (len(self._least) - 1) <= len(shared):
@@ -143,10 +141,16 @@ def find_runs(ids: np.ndarray) -> np.ndarray:
     n = len(ids)
     if n < LEAST_WORDS:
         return np.zeros((0, 3), np.int64)
+    sums = np.convolve(ids, _FACTORS, "valid")
+    if np.diff(np.sort(sums)).all():
+        return np.zeros((0, 3), np.int64)
+    # Now entry i belongs to the words before place i, and entry i + _SIDE to those from there on.
+    sums = np.pad(sums, _SIDE)
     ahead, back = Extensions(ids), Extensions(ids[::-1])
     found = [np.zeros((0, 3), np.int64)]
     for place, period in _grid(n):
-        same = ids[place] == ids[place + period]
+        before, after = (sums[place + k] == sums[place + period + k] for k in (0, _SIDE))
+        same = before | after
         place, period = place[same], period[same]
         right = ahead.match(place, place + period)
         left = back.match(n - place - period, n - place)
@@ -162,14 +166,14 @@ def find_runs(ids: np.ndarray) -> np.ndarray:
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
-def collapse(words: Sequence[str], runs: np.ndarray) -> str:
+def collapse(words: Sequence[bytes], runs: np.ndarray) -> str:
     """The words without what repeats the first period of a run, joined by blanks."""
     if not len(runs):
-        return " ".join(words)
+        return b" ".join(words).decode()
     change = np.zeros(len(words) + 1, np.int64)
     np.add.at(change, runs[:, 0] + runs[:, 2], 1)
     np.add.at(change, runs[:, 0] + runs[:, 1], -1)
-    return " ".join([words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)])
+    return b" ".join([words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]).decode()
 
 
 def find_repetition(docs: DataFrame) -> DataFrame:
@@ -186,9 +190,9 @@ def find_repetition(docs: DataFrame) -> DataFrame:
         for texts in batches:
             rows = []
             for text in texts:
-                words = _WORD.findall(text or "")
-                known: dict[str, int] = {}
-                runs = find_runs(np.array([known.setdefault(w, len(known) + 1) for w in words], np.int64))
+                # Bytes are split at ASCII white space only. A word's number is its first place.
+                words = (text or "").encode().split()
+                runs = find_runs(np.fromiter(map({}.setdefault, words, itertools.count(1)), np.int64, len(words)))
                 rows.append(([dict(zip(("start", "length", "period"), r, strict=True)) for r in runs.tolist()], collapse(words, runs)))
             yield pd.DataFrame(rows, columns=["runs", "collapsed"])
 

@@ -137,6 +137,21 @@ def test_large_grids_are_searched_in_portions(monkeypatch):
     assert repetition.find_runs(words).tolist() == whole == [[0, 180, 3]]
 
 
+def test_texts_without_a_repeated_passage_need_no_index(monkeypatch):
+    monkeypatch.setattr(repetition, "Extensions", None)
+    phrases = [word for i in range(100) for word in (*range(1, 8), 8 + i)]
+    assert repetition.find_runs(np.array(phrases)).tolist() == []
+
+
+def test_only_ascii_white_space_separates_words(spark):
+    text = "\t".join(["a\u00a0b\x1cc", "\u2003", "d\x85"] * 10) + "\v\f e"
+    docs = spark.createDataFrame([(1, text), (None, text), (2, None)], "doc_id long, text string")
+    found = repetition.find_repetition(docs).collect()
+    run = (0, 30, 3)
+    assert [(r.doc_id, [tuple(x) for x in r.runs]) for r in found] == [(1, [run]), (None, [run]), (2, [])]
+    assert [r.collapsed for r in found] == ["a\u00a0b\x1cc \u2003 d\x85 e"] * 2 + [""]
+
+
 def test_repeated_passages_of_odd_rows(odd_documents, spark):
     rows = {r.doc_id: r for r in jobs.repeated_passages(odd_documents).collect()}
     assert (rows[5].n_runs, rows[5].start, rows[5].length, rows[5].period, rows[5].exponent_milli) == (1, 0, 60_000, 1, 60_000_000)
