Personal data: decode short stretches without the steps of long ones

Symptom: op5_personal_data spent 489 to 587 Python CPU seconds per GB on 0.1 GB of documents, though few words need decoding.
Evidence: A profile showed array steps in Viterbi decoding that ran for every stretch of a batch until its longest one ended.
Fix: Each step now takes only the stretches that still go on; the batch was in order of length already.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 547 -> 446 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3577 -> 2448 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 84 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 227 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -305,17 +305,18 @@ class RandomField:
             length = ends[batch] - starts[batch]
             at = np.minimum(starts[batch, None] + np.arange(longest), len(places) - 1)
             came_from, best = np.zeros((len(batch), longest, len(steps)), np.int8), scores[at[:, 0]]
+            # Stretches lie in order of length, so those that go on at step t come last.
+            going_on = np.searchsorted(length, np.arange(longest), "right")
             for t in range(1, longest):
-                # A stretch that has ended keeps its scores and states.
-                goes_on = (t < length)[:, None]
-                reach = best[:, :, None] + steps
-                came_from[:, t] = np.where(goes_on, reach.argmax(1), np.arange(len(steps)))
-                best = np.where(goes_on, reach.max(1) + scores[at[:, t]], best)
+                on = going_on[t]
+                reach = best[on:, :, None] + steps
+                came_from[on:, t] = reach.argmax(1)
+                best[on:] = reach.max(1) + scores[at[on:, t]]
             state = best.argmax(1)
             for t in range(longest - 1, -1, -1):
-                inside = t < length
-                states[places[at[inside, t]]] = state[inside]
-                state = came_from[np.arange(len(batch)), t, state]
+                on = going_on[t]
+                states[places[at[on:, t]]] = state[on:]
+                state[on:] = came_from[np.arange(on, len(batch)), t, state[on:]]
         return states
 
 

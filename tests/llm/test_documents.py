@@ -309,6 +309,24 @@ def test_likeliest_states_equal_a_full_search():
         assert states.tolist() == path[::-1]
 
 
+def test_short_stretches_do_not_take_the_steps_of_a_long_one():
+    added = []
+
+    class Steps(np.ndarray):
+        """Notes how many numbers each addition to the table gives."""
+
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            out = getattr(ufunc, method)(*map(np.asarray, inputs), **options)
+            added.append(out.size)
+            return out
+
+    model = personal_data.RandomField(personal_data.LABELLED.splitlines())
+    model.steps = model.steps.view(Steps)
+    lengths = np.array([300] + [2] * 400)
+    assert model.decode(["555-0143"] * lengths.sum(), lengths).any()
+    assert sum(added) <= lengths.sum() * model.steps.size
+
+
 def test_secrets_without_digits_and_long_texts():
     model = personal_data.RandomField(personal_data.LABELLED.splitlines())
     # Made-up passwords.
