@@ -9,7 +9,7 @@ import io
 import pytest
 
 from meterflow.plans import analyses as A
-from meterflow.plans import operator_jobs, report_jobs, tables
+from meterflow.plans import operator_jobs, report_jobs, tables, travel_jobs
 from tests.conftest import data_dir
 
 
@@ -92,3 +92,8 @@ def test_zone_month_maxima_need_no_cache(spark):
 def test_key_bounded_results_sort_without_sampling(spark):
     text = plan_text(report_jobs.windowed_trip_averages(spark, data_dir()))
     assert "rangepartitioning" not in text
+
+
+def test_peak_fleet_sums_its_moments_once(spark):
+    tree = plan_text(travel_jobs.daily_peak_fleet(spark, data_dir())).split("\n\n")[0]
+    assert tree.count("Generate") == 1 and "Join" not in tree
